@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changefeed.operators import feed
-from changefeed.sources.tables import read_table
+from changefeed.sources.tables import read_table, spread_for_cpu
 
 FEED_TABLE = "feed_lines"
 
 
 def capture_feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic messages the captured lines yield: one JSON payload per valid data line."""
-    return feed.extract_payloads(read_table(spark, tables_dir, FEED_TABLE))
+    return feed.extract_payloads(spread_for_cpu(read_table(spark, tables_dir, FEED_TABLE)))
 
 
 def feed_resume_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,24 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from changefeed.operators import curate
 from changefeed.plans.defaults import DEFAULT_SINCE, DEFAULT_UNTIL
 from changefeed.sources.lake import replace_lake_hours
-from changefeed.sources.tables import read_table
+from changefeed.sources.tables import read_table, spread_for_cpu
 
 TOPIC_TABLE = "change_messages"
 
 
+def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retained topic, spread over the cores for JSON parsing."""
+    return spread_for_cpu(read_table(spark, tables_dir, TOPIC_TABLE))
+
+
 def curate_topic_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid event of the topic as a lake row (replays kept as repeated rows)."""
-    return curate.curate_events(read_table(spark, tables_dir, TOPIC_TABLE))
+    return curate.curate_events(_topic(spark, tables_dir))
 
 
 def quarantine_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message curation rejects, unchanged, with the first reason that applies."""
-    return curate.rejected_messages(read_table(spark, tables_dir, TOPIC_TABLE))
+    return curate.rejected_messages(_topic(spark, tables_dir))
 
 
 def late_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event hour, valid events and those that arrived after the hour closed."""
-    curated = curate.curate_events(read_table(spark, tables_dir, TOPIC_TABLE), keep=("broker_ts",))
+    curated = curate.curate_events(_topic(spark, tables_dir), keep=("broker_ts",))
     return curate.late_arrivals(curated)
 
 
@@ -40,7 +45,7 @@ def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def announce_lake_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One marker record per lake hour partition that received curated rows."""
-    return curate.partition_markers(curate.curate_events(read_table(spark, tables_dir, TOPIC_TABLE)))
+    return curate.partition_markers(curate.curate_events(_topic(spark, tables_dir)))
 
 
 def backfill_lake_hours(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE, until=DEFAULT_UNTIL,
@@ -51,7 +56,7 @@ def backfill_lake_hours(spark: SparkSession, tables_dir: str, since=DEFAULT_SINC
     fall in (dynamic partition overwrite) and each rewritten partition gets
     a marker record under ``markers_path``.
     """
-    rows = curate.events_in_range(curate.curate_events(read_table(spark, tables_dir, TOPIC_TABLE)), since, until)
+    rows = curate.events_in_range(curate.curate_events(_topic(spark, tables_dir)), since, until)
     if lake_path is not None:
         replace_lake_hours(rows, lake_path, markers_path)
     return rows

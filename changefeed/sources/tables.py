@@ -43,3 +43,17 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A single-file table is streamed through its parent folder with a glob.
     return reader.parquet(path) if not path.endswith(".parquet") else reader.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy per-row work.
+
+    A table held in few large files is read by few tasks. When the scan has
+    fewer partitions than the cluster has cores, rows are dealt round-robin to
+    one partition per core; a scan that is already wide is left alone.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

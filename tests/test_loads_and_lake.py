@@ -146,3 +146,14 @@ def test_usage_ignores_other_paths(spark):
                                 "bucket string, name string, size long")
     got = [tuple(r) for r in lake_audit.usage_by_day(inv).collect()]
     assert got == [("b", "2026-01-01", 2, 1, 5)]
+
+
+def test_chain_report_is_consistent(spark, small_dir):
+    from changefeed.plans import chain
+
+    rows = {r.stage: r.rows for r in chain.feed_to_dashboard(spark, small_dir).collect()}
+    assert rows["curated_rows"] + rows["rejected_messages"] == rows["topic_messages"]
+    assert rows["captured_payloads"] <= rows["feed_lines"]
+    assert rows["object_versions"] <= rows["parsed_notices"] <= rows["object_notices"]
+    assert rows["rows_loaded_once"] == loads.load_new_files_only(spark, small_dir).count()
+    assert rows["lake_partitions"] == topic.announce_lake_partitions(spark, small_dir).count()

@@ -34,15 +34,38 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _not_null_counts(table_name: str, df: DataFrame, columns: Iterable[str],
-                     where: Column | None) -> DataFrame:
-    """One aggregation over ``df`` counting nulls of every column, then one row per column."""
-    columns = list(columns)
+def _table_checks(table_name: str, df: DataFrame, not_null: list[str], unique: list[str],
+                  where: Column | None) -> DataFrame:
+    """All checks of one table from a single evaluation of it: (column_name, test, failures) rows.
+
+    With one unique column the table is grouped by that column once; the
+    group sizes give the unique check and per-group null counts add up to
+    the not-null checks. Without one, a single global aggregation suffices.
+    """
     scoped = df.where(where) if where is not None else df
-    counts = scoped.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)])
-    pairs = ", ".join(f"'{c}', c{i}" for i, c in enumerate(columns))
-    return counts.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, failures)").select(
-        F.lit(table_name).alias("table_name"), "column_name", F.lit(NOT_NULL).alias("test"), "failures")
+    names = [f"n{i}" for i in range(len(not_null))]
+    if len(unique) == 1:
+        key = unique[0]
+        groups = scoped.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(n) for c, n in zip(not_null, names)])
+        totals = groups.agg(
+            *[F.sum(n).alias(n) for n in names],
+            F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("u0"))
+        checks = [(c, NOT_NULL, n) for c, n in zip(not_null, names)] + [(key, UNIQUE, "u0")]
+    else:
+        totals = scoped.agg(F.count(F.lit(1)).alias("_rows"),
+                            *[F.count_if(F.col(c).isNull()).alias(n) for c, n in zip(not_null, names)])
+        checks = [(c, NOT_NULL, n) for c, n in zip(not_null, names)]
+    if not checks:
+        return _unique_count(table_name, scoped, unique[0]).limit(0)
+    pairs = ", ".join(f"'{c}', '{t}', coalesce({n}, 0L)" for c, t, n in checks)
+    stacked = totals.selectExpr(f"stack({len(checks)}, {pairs}) as (column_name, test, failures)")
+    report = stacked.select(F.lit(table_name).alias("table_name"), "column_name", "test", "failures")
+    if len(unique) > 1:
+        for column in unique:
+            report = report.unionByName(_unique_count(table_name, scoped, column))
+    return report
 
 
 def _unique_count(table_name: str, df: DataFrame, column: str) -> DataFrame:
@@ -54,22 +77,17 @@ def _unique_count(table_name: str, df: DataFrame, column: str) -> DataFrame:
 
 def run_checks(tables: dict[str, DataFrame], not_null: dict[str, list[str]], unique: dict[str, list[str]],
                scopes: dict[str, Column] | None = None) -> DataFrame:
-    """Failure counts of declared checks.
+    """Failure counts of declared checks, each table evaluated once.
 
     ``not_null`` and ``unique`` map a table name to the columns checked;
-    ``scopes`` optionally limits a table's not-null checks to matching rows.
-    Columns: table_name, column_name, test, failures, passed.
+    ``scopes`` optionally limits a table's checks to matching rows. Columns:
+    table_name, column_name, test, failures, passed.
     """
     scopes = scopes or {}
-    parts: list[DataFrame] = []
-    for name, cols in not_null.items():
-        parts.append(_not_null_counts(name, tables[name], cols, scopes.get(name)))
-    for name, cols in unique.items():
-        for c in cols:
-            parts.append(_unique_count(name, tables[name], c))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
+    report = None
+    for name in dict.fromkeys([*not_null, *unique]):
+        part = _table_checks(name, tables[name], not_null.get(name, []), unique.get(name, []), scopes.get(name))
+        report = part if report is None else report.unionByName(part)
     return report.select(
         "table_name", "column_name", "test",
         F.col("failures").cast("bigint").alias("failures"),

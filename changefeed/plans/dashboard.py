@@ -124,10 +124,23 @@ def data_tests(raw: DataFrame, stg: DataFrame, mart_frames: dict[str, DataFrame]
     return quality.run_checks(tables, DECLARED_NOT_NULL, DECLARED_UNIQUE, scopes)
 
 
-def dashboard_data_tests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the 23 declared checks at ``as_of`` and report each check's failing count."""
+def _staged_table(spark: SparkSession, tables_dir: str, as_of, staging_path: str | None):
+    """The raw window and the staging table written once, then read back for the marts.
+
+    Staging is written to ``staging_path`` or to a new folder under the
+    session's shared checkpoint root; every mart and check then reads the
+    day-partitioned, clustered staging table instead of re-scanning raw.
+    """
     raw = scan_raw(spark, table_path(tables_dir, RAW_TABLE), since=window_start(as_of))
-    stg = stage_events(raw, as_of)
+    staging_path = staging_path or scratch_path(spark, "stg_recentchange")
+    materialize_staging(stage_events(raw, as_of), staging_path)
+    return raw, read_staging(spark, staging_path)
+
+
+def dashboard_data_tests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                         staging_path: str | None = None) -> DataFrame:
+    """Run the 23 declared checks at ``as_of`` and report each check's failing count."""
+    raw, stg = _staged_table(spark, tables_dir, as_of, staging_path)
     return data_tests(raw, stg, marts.all_marts(stg, as_of), as_of)
 
 
@@ -135,19 +148,12 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                       staging_path: str | None = None) -> DataFrame:
     """One scheduled refresh: rebuild staging, expose the marts as views, run the checks.
 
-    Staging is written first (to ``staging_path``, or to a new folder under
-    the session's shared checkpoint root), so the raw table is scanned once
-    and every mart and check reads the day-partitioned, clustered staging
-    table. The marts are registered as temporary views under their names,
-    plus ``stg_recentchange``. Returns the data-test report.
+    The raw table is scanned once to write staging; the marts are registered
+    as temporary views under their names, plus ``stg_recentchange``, and read
+    the written table. Returns the data-test report.
     """
-    raw = scan_raw(spark, table_path(tables_dir, RAW_TABLE), since=window_start(as_of))
-    stg = stage_events(raw, as_of)
-    staging_path = staging_path or scratch_path(spark, "stg_recentchange")
-    materialize_staging(stg, staging_path)
-    stg = read_staging(spark, staging_path)
-    mart_frames = register_marts(stg, as_of)
-    return data_tests(raw, stg, mart_frames, as_of)
+    raw, stg = _staged_table(spark, tables_dir, as_of, staging_path)
+    return data_tests(raw, stg, register_marts(stg, as_of), as_of)
 
 
 def register_marts(stg: DataFrame, as_of) -> dict[str, DataFrame]:

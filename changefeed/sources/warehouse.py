@@ -108,10 +108,13 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_raw_days(df: DataFrame, path: str, since, until) -> None:
-    """Replace only the day partitions of the raw table that ``[since, until)`` touches.
+    """Replace the raw table's days inside ``[since, until)`` with the rows of ``df``.
 
-    Uses dynamic partition overwrite: days with rows in ``df`` are replaced,
-    every other day folder is left untouched.
+    Uses dynamic partition overwrite: a day in the range that ``df`` has rows
+    for is replaced whole; every other day is left untouched. A day with no
+    replacement rows is kept as it is, since the source of a rebuild (the
+    lake) keeps files for a short time only and an absent day more often
+    means expired files than an empty day.
     """
     lo, hi = parse_instant(since), parse_instant(until)
     if lo.time() != _dt.time(0) or hi.time() != _dt.time(0):

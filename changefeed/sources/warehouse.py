@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.functions.timecols import parse_instant, to_utc_literal
-from changefeed.schemas import RAW_COLUMNS, STAGING_COLUMNS
+from changefeed.schemas import RAW_COLUMNS, STAGING, STAGING_COLUMNS
 from changefeed.session import apply_required_conf
 
 DAY_COLUMN = "event_date"
@@ -103,8 +103,9 @@ def materialize_staging(stg: DataFrame, path: str) -> None:
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """The staging table; the schema is given, so an empty table (no files) reads as no rows."""
     apply_required_conf(spark)
-    return spark.read.parquet(path).select(*STAGING_COLUMNS)
+    return spark.read.schema(STAGING).parquet(path).select(*STAGING_COLUMNS)
 
 
 def replace_raw_days(df: DataFrame, path: str, since, until) -> None:

@@ -99,20 +99,41 @@ def kpi_overview(stg: DataFrame, as_of) -> DataFrame:
     )
 
 
-def approx_kpi_overview(stg: DataFrame, as_of, rsd: float = 0.01) -> DataFrame:
-    """``kpi_overview`` with HyperLogLog++ estimates of distinct users and pages.
+# log2 of the number of HyperLogLog buckets: about 0.8 % relative standard error.
+SKETCH_LG_K = 14
 
-    The sketches merge across partitions, so the cost is one pass with
-    fixed-size state per task, also on streams where exact distinct counts
-    are not supported.
+
+def daily_distinct_sketches(stg: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per event day: row counts and mergeable HyperLogLog sketches of users and pages.
+
+    The sketches are small binary values that can be stored and merged
+    later, so a window's distinct counts come from its days' sketches
+    without re-reading rows.
     """
-    return stg.agg(
+    return stg.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == EDIT).alias("edits"),
+        F.count_if(_is_bot()).alias("bot_events"),
+        F.hll_sketch_agg("user_name", lg_k).alias("users_sketch"),
+        F.hll_sketch_agg("title", lg_k).alias("pages_sketch"),
+    )
+
+
+def approx_kpi_overview(stg: DataFrame, as_of, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``kpi_overview`` with estimated distinct users and pages.
+
+    Counts are exact; distinct users and pages are merged from per-day
+    sketches (fixed-size state per task and per day, also usable on streams,
+    where exact distinct counts are not supported).
+    """
+    days = daily_distinct_sketches(stg, lg_k)
+    return days.agg(
         to_utc_literal(parse_instant(as_of)).alias("computed_at"),
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(F.col("event_type") == EDIT).alias("total_edits"),
-        _share(F.count_if(_is_bot()), F.count(F.lit(1))).alias("bot_share"),
-        F.approx_count_distinct("user_name", rsd).alias("users_estimate"),
-        F.approx_count_distinct("title", rsd).alias("pages_estimate"),
+        F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("total_events"),
+        F.coalesce(F.sum("edits"), F.lit(0)).cast("bigint").alias("total_edits"),
+        _share(F.sum("bot_events"), F.sum("events")).alias("bot_share"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")), F.lit(0)).alias("users_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("pages_sketch")), F.lit(0)).alias("pages_estimate"),
     )
 
 

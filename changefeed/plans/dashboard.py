@@ -48,50 +48,62 @@ def scan_raw_window(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE, u
 
 
 def breakdown_by_wiki(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Daily events, bot and human counts and bot share per wiki and event type."""
     return marts.breakdown_by_wiki(staged(spark, tables_dir, as_of))
 
 
 def dashboard_daily_counts(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Events per day, by bots and by humans, for the last 30 days before as_of's day."""
     return marts.dashboard_daily_counts(staged(spark, tables_dir, as_of), as_of)
 
 
 def dist_bot_vs_human(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Staged events split between bots and humans (a null bot flag counts as human)."""
     return marts.dist_bot_vs_human(staged(spark, tables_dir, as_of))
 
 
 def dist_by_namespace(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Staged events per namespace, null namespace as its own group."""
     return marts.dist_by_namespace(staged(spark, tables_dir, as_of))
 
 
 def dist_by_type(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Staged events per event type, compared exactly."""
     return marts.dist_by_type(staged(spark, tables_dir, as_of))
 
 
 def kpi_overview(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """One row: events, edits, bot share, exact distinct users and pages in the window."""
     return marts.kpi_overview(staged(spark, tables_dir, as_of), as_of)
 
 
 def approx_kpi_overview(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """One row like kpi_overview with estimated distinct users and pages."""
     return marts.approx_kpi_overview(staged(spark, tables_dir, as_of), as_of)
 
 
 def kpi_today(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """One row for the UTC day of as_of: events, edits, article edits, bot share."""
     return marts.kpi_today(staged(spark, tables_dir, as_of), as_of)
 
 
 def top_pages_by_edits(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """The ten most edited titles across all wikis."""
     return marts.top_pages_by_edits(staged(spark, tables_dir, as_of))
 
 
 def ts_bot_vs_human_daily(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Daily bot events and human events."""
     return marts.ts_bot_vs_human_daily(staged(spark, tables_dir, as_of))
 
 
 def ts_events_daily(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Daily staged event counts."""
     return marts.ts_events_daily(staged(spark, tables_dir, as_of))
 
 
 def ts_events_hourly(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Hourly staged event counts, keyed by the hour's start instant."""
     return marts.ts_events_hourly(staged(spark, tables_dir, as_of))
 
 

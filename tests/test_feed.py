@@ -57,3 +57,29 @@ def test_cursor_rules(spark):
     df = spark.createDataFrame(rows, "stream_id string, line_no long, line string")
     got = {r.stream_id: r.last_event_id for r in feed.resume_cursors(df).collect()}
     assert got == {"a": "1", "b": None, "c": "Tok-2"}
+
+
+def test_cursor_falls_back_to_previous(spark):
+    rows = [("a", 1, "id: 5"), ("b", 1, ":ok"), ("c", 1, "id: ")]
+    df = spark.createDataFrame(rows, "stream_id string, line_no long, line string")
+    prev = spark.createDataFrame([("b", "p-b"), ("c", "p-c"), ("a", "p-a")], "stream_id string, last_event_id string")
+    got = {r.stream_id: r.last_event_id for r in feed.resume_cursors(df, prev).collect()}
+    assert got == {"a": "5", "b": "p-b", "c": "p-c"}
+
+
+def test_text_topic_round_trip(spark, small_dir, workdir):
+    from changefeed.sources.topic import read_topic_stream, write_topic_stream
+
+    lines_dir = f"{workdir}/lines"
+    read_table(spark, small_dir, "feed_lines").coalesce(1).write.parquet(lines_dir)
+    schema = spark.read.parquet(lines_dir).schema
+    payloads = feed.extract_payloads(spark.readStream.schema(schema).parquet(lines_dir))
+    out = f"{workdir}/topic"
+    write_topic_stream(payloads, f"{workdir}/chk", fmt="text", path=out,
+                       trigger={"availableNow": True}).awaitTermination(120)
+    back = read_topic_stream(spark, "text", out)
+    q = back.writeStream.format("memory").queryName("text_topic_back").trigger(availableNow=True).start()
+    q.awaitTermination(120)
+    got = sorted(r.value for r in spark.table("text_topic_back").collect())
+    want = sorted(r.value for r in feed.extract_payloads(read_table(spark, small_dir, "feed_lines")).collect())
+    assert got == want

@@ -149,10 +149,15 @@ def _staged_table(spark: SparkSession, tables_dir: str, as_of, staging_path: str
     return raw, read_staging(spark, staging_path)
 
 
-def dashboard_data_tests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                         staging_path: str | None = None) -> DataFrame:
-    """Run the 23 declared checks at ``as_of`` and report each check's failing count."""
-    raw, stg = _staged_table(spark, tables_dir, as_of, staging_path)
+def dashboard_data_tests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the 23 declared checks at ``as_of`` and report each check's failing count.
+
+    Every mart reads the raw table through the bounded scan, which prunes day
+    partitions and reads only the mart's columns; that costs about what
+    reading a written staging table would, without writing one first.
+    """
+    raw = scan_raw(spark, table_path(tables_dir, RAW_TABLE), since=window_start(as_of))
+    stg = stage_events(raw, as_of)
     return data_tests(raw, stg, marts.all_marts(stg, as_of), as_of)
 
 

@@ -78,7 +78,7 @@ def curate_message(value):
         user if isinstance(user, str) else None,
         truthy(obj.get("bot")),
         title if isinstance(title, str) else None,
-        ns, ts.strftime("%Y-%m-%d"), ts.strftime("%H"),
+        ns, f"{ts.year:04d}-{ts.month:02d}-{ts.day:02d}", f"{ts.hour:02d}",
     )
 
 

@@ -6,6 +6,8 @@ A tables folder holds one Parquet dataset per table, ``<dir>/<name>.parquet``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changefeed.session import apply_required_conf
@@ -34,15 +36,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of one named table, schema taken from the batch reader."""
+    """Streaming scan of one named table; files added to a table folder are picked up as they land.
+
+    A table stored as a single file is streamed from its folder with a file
+    name filter, since a stream source reads folders.
+    """
     apply_required_conf(spark)
     path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A single-file table is streamed through its parent folder with a glob.
-    return reader.parquet(path) if not path.endswith(".parquet") else reader.parquet(path)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def replay_wait(markers: DataFrame, inventory: DataFrame, poll_seconds: int = PO
     m = m.withColumn("next_s", F.lead("s").over(Window.partitionBy(*folder).orderBy("arrival_seq")))
 
     objs = objects_by_folder(inventory.where(is_data_object(F.col("name"))).select(
-        "bucket", "name", F.coalesce("size", F.lit(0)).alias("size"), "created_at"))
+        "bucket", "name", F.coalesce("size", F.lit(0)).alias("size"), "created_at"),
+        only=m.select("bucket", F.col("prefix").alias("folder")))
     seq = objs.select(*[F.col("bucket"), F.col("folder").alias("prefix")], F.col("created_at").alias("t"),
                       F.lit(0).alias("kind"), F.lit(1).alias("cnt"), F.col("size"),
                       F.lit(None).cast("long").alias("mid"), F.lit(None).cast("timestamp").alias("ms"))

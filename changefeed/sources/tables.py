@@ -58,8 +58,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     fewer partitions than the cluster has cores, rows are dealt round-robin to
     one partition per core; a scan that is already wide is left alone.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        return df  # sessions without RDD access (remote clients) keep the scan as planned
+    return df.repartition(cores) if narrow else df

@@ -25,13 +25,40 @@ CLUSTER_CONF = {
 }
 
 
+def large_input_conf(total_cores: int, target_partition_mb: int = 128) -> dict:
+    """Settings for a cluster reading tens of terabytes.
+
+    Shuffles start with many partitions (a few per core, at least 2,000) and
+    adaptive execution merges them to about ``target_partition_mb`` each, so
+    a stage neither spills from oversized partitions nor drowns in tiny ones;
+    skewed partitions of a join are split; scan splits match the target size;
+    streaming state lives in RocksDB so large dedup state is not held on the
+    JVM heap.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(2000, 3 * total_cores)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(2000, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "changefeed",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs need."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  total_cores: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs need.
+
+    ``total_cores`` (the cluster's executor cores) adds ``large_input_conf``;
+    local runs pass ``shuffle_partitions`` instead.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**CLUSTER_CONF, **REQUIRED_CONF, **(extra or {})}.items():
+    sized = large_input_conf(total_cores) if total_cores else {}
+    for key, value in {**CLUSTER_CONF, **sized, **REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

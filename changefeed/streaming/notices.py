@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from changefeed.operators.notices import DEDUP_KEYS
+from changefeed.session import ship_package
 
 _SEEN = StructType([StructField("arrival_seq", LongType())])
 
@@ -38,5 +39,6 @@ def _first_delivery(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
 
 def dedup_notice_stream(parsed: DataFrame) -> DataFrame:
     """Stream of first deliveries per object version (state kept without expiry)."""
+    ship_package(parsed.sparkSession)
     return parsed.groupBy(*DEDUP_KEYS).applyInPandasWithState(
         _first_delivery, parsed.schema, _SEEN, "append", GroupStateTimeout.NoTimeout)

@@ -29,12 +29,14 @@ class UnboundedScanError(ValueError):
 
 
 def _clustered_by_day(df: DataFrame, cluster: tuple[str, ...]) -> DataFrame:
-    """Range-partition by day and clustering keys, then sort within partitions.
+    """Range-partition by day, clustering keys and event time, then sort within partitions.
 
-    Range partitioning spreads a hot day or a hot wiki over several tasks
-    (the boundaries come from a sample), unlike hashing on the day alone.
+    Range boundaries come from a sample, so a hot day or wiki is spread over
+    several tasks; the trailing ``event_ts`` lets even one hot (day, wiki,
+    namespace) combination be split by time. Files stay sorted by the
+    clustering keys, which keeps Parquet min/max statistics selective.
     """
-    keys = [DAY_COLUMN, *cluster]
+    keys = [DAY_COLUMN, *cluster, "event_ts"]
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 

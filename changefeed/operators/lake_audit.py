@@ -12,7 +12,7 @@ from changefeed.functions.timecols import hour_start, parse_instant, seconds_bet
 from changefeed.operators.readiness import objects_under
 
 RETENTION_DAYS = 1
-LAKE_ROOT = "stream/"
+# A lake day folder: the date text of names under stream/dt=YYYY-MM-DD/.
 _DAY_FOLDER = r"^stream/dt=(\d{4}-\d{2}-\d{2})/"
 
 

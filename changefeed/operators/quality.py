@@ -7,7 +7,6 @@ table, and is a small DataFrame with one row per check.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -37,8 +37,18 @@ def _first_delivery(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
     yield best
 
 
-def dedup_notice_stream(parsed: DataFrame) -> DataFrame:
-    """Stream of first deliveries per object version (state kept without expiry)."""
+def dedup_notice_stream(parsed: DataFrame, watermark_delay: str | None = None,
+                        time_column: str = "publish_time") -> DataFrame:
+    """Stream of first deliveries per object version.
+
+    By default the seen-version state never expires, so a repeat is dropped
+    however late it comes. With ``watermark_delay`` (e.g. ``"1 day"``) state
+    is kept only that long behind the newest ``time_column`` seen, which
+    bounds it; a repeat arriving later than that is emitted again. The parsed
+    stream must then carry ``time_column`` (``parse_notices(keep=...)``).
+    """
+    if watermark_delay is not None:
+        return parsed.withWatermark(time_column, watermark_delay).dropDuplicatesWithinWatermark(list(DEDUP_KEYS))
     ship_package(parsed.sparkSession)
     return parsed.groupBy(*DEDUP_KEYS).applyInPandasWithState(
         _first_delivery, parsed.schema, _SEEN, "append", GroupStateTimeout.NoTimeout)

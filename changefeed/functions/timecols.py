@@ -23,8 +23,13 @@ def parse_instant(value) -> _dt.datetime:
         if value.tzinfo is not None:
             value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         return value
-    text = str(value).strip().replace("T", " ").rstrip("Z")
-    return _dt.datetime.fromisoformat(text)
+    text = str(value).strip().replace("T", " ")
+    if text.endswith("Z"):
+        text = text[:-1] + "+00:00"
+    parsed = _dt.datetime.fromisoformat(text)
+    if parsed.tzinfo is not None:
+        parsed = parsed.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return parsed
 
 
 def utc_now() -> _dt.datetime:

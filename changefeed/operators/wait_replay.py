@@ -41,6 +41,8 @@ def replay_wait(markers: DataFrame, inventory: DataFrame, poll_seconds: int = PO
     with ``bucket, name, size, created_at``. Returns one row per marker that
     becomes ready before a newer marker of its folder arrives.
     """
+    if stable_needed < 1:
+        raise ValueError("stable_needed must be at least 1")
     n = stable_needed
     step = float(poll_seconds)
     folder = ["bucket", "prefix"]

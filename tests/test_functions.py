@@ -50,3 +50,15 @@ def test_objects_under_prefix_inside_a_segment(spark):
     prefixes = spark.createDataFrame([("b", "a/b/pa"), ("b", "a/b")], "bucket string, prefix string")
     got = sorted((r.prefix, r.name) for r in objects_under(objects, prefixes).collect())
     assert got == [("a/b", "a/b/part-1"), ("a/b", "a/b/pz"), ("a/b", "a/bc/part"), ("a/b/pa", "a/b/part-1")]
+
+
+def test_parse_instant_normalizes_to_utc():
+    import datetime as dt
+
+    from changefeed.functions.timecols import parse_instant
+
+    assert parse_instant("2026-02-18T12:00:00Z") == dt.datetime(2026, 2, 18, 12)
+    assert parse_instant("2026-02-18 01:30:00+02:00") == dt.datetime(2026, 2, 17, 23, 30)
+    assert parse_instant("2026-02-01") == dt.datetime(2026, 2, 1)
+    aware = dt.datetime(2026, 2, 18, 12, tzinfo=dt.timezone(dt.timedelta(hours=-5)))
+    assert parse_instant(aware) == dt.datetime(2026, 2, 18, 17)

@@ -57,6 +57,8 @@ def write_raw_table(df: DataFrame, path: str, mode: str = "append",
     (
         _clustered_by_day(out, RAW_CLUSTER)
         .write.mode(mode)
+        # An overwrite replaces only the partitions this write produces.
+        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy(DAY_COLUMN, *extra_partitions)
         .parquet(path)

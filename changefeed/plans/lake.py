@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changefeed.operators import lake_audit, notices, raw_repair
 from changefeed.plans.defaults import DEFAULT_AS_OF, DEFAULT_SINCE, DEFAULT_UNTIL
 from changefeed.sources.tables import read_table, table_path
-from changefeed.sources.warehouse import replace_raw_days
+from changefeed.session import checkpoint_root
+from changefeed.sources.warehouse import replace_raw_days, scan_raw
 
 
 def expired_lake_objects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -61,8 +62,18 @@ def remove_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_repair.remove_double_loads(read_table(spark, tables_dir, "recentchanges"))
 
 
-def raw_table_path(tables_dir: str) -> str:
-    return table_path(tables_dir, "recentchanges")
+def repair_double_loads(spark: SparkSession, raw_path: str, since, until) -> DataFrame:
+    """Rewrite the raw table's days in ``[since, until)`` with re-loaded hours reduced to one load.
+
+    The repaired rows are saved with ``checkpoint()`` in the session's shared
+    checkpoint folder first, so the rewrite no longer reads the table it
+    replaces; then exactly the days in the range are replaced. Returns the
+    repaired rows.
+    """
+    checkpoint_root(spark)
+    repaired = raw_repair.remove_double_loads(scan_raw(spark, raw_path, since=since, until=until)).checkpoint()
+    replace_raw_days(repaired, raw_path, since, until)
+    return repaired
 
 
 _DATA_RULE = """NOT (suffix(name, '/') OR suffix(name, '_SUCCESS') OR suffix(name, '_metadata')

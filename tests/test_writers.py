@@ -75,3 +75,17 @@ def test_staging_overwrite_drops_expired_days(spark, small_dir, workdir):
     assert oldest >= dt.date(2026, 1, 19)
     assert later.count() == dashboard.build_staging(spark, small_dir).count()
     assert materialize_staging is not None
+
+
+def test_repair_double_loads_rewrites_only_its_days(spark, workdir):
+    from changefeed.plans.lake import repair_double_loads
+
+    raw_path = f"{workdir}/raw"
+    schema = ("event_ts timestamp, wiki string, type string, user_name string, bot boolean, title string, "
+              "namespace_id long")
+    hour = [(dt.datetime(2026, 2, 2, 5, i), "w", "edit", f"u{i}", False, f"t{i}", 0) for i in range(4)]
+    other_day = [(dt.datetime(2026, 2, 9, 5, i), "w", "edit", f"v{i}", False, f"t{i}", 0) for i in range(2)]
+    write_raw_table(spark.createDataFrame(hour * 2 + other_day * 2, schema), raw_path)
+    repair_double_loads(spark, raw_path, "2026-02-01", "2026-02-08")
+    got = Counter(tuple(r) for r in scan_raw(spark, raw_path, since="2026-01-01").collect())
+    assert got == Counter(hour + other_day * 2)

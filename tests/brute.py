@@ -65,7 +65,7 @@ def curate_message(value):
         return "bad_timestamp", None
     ts = EPOCH + dt.timedelta(seconds=s)
     ns = obj.get("namespace")
-    if isinstance(ns, bool) or not isinstance(ns, (int, float)):
+    if isinstance(ns, bool) or not isinstance(ns, (int, float)) or ns in (float("inf"), float("-inf")):
         ns = None
     else:
         ns = int(ns)

@@ -68,3 +68,26 @@ def test_replay_matches_poll_loop(spark, seed):
     diff = {k: (got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)}
     assert not diff, diff
     assert len(want) > 10
+
+
+def test_ready_rule_on_every_six_poll_log(spark):
+    import itertools
+
+    from changefeed.operators.readiness import never_ready, ready_folders
+
+    states = [(0, 0), (1, 10), (2, 20), (2, 30)]
+    rows, want_ready = [], {}
+    for n, seq in enumerate(itertools.product(states, repeat=6)):
+        gen = f"g{n}"
+        for i, (count, size) in enumerate(seq, start=1):
+            rows.append(("b", "p/", gen, i, T0 + dt.timedelta(seconds=30 * i), count, size))
+        for p in range(3, 7):
+            if seq[p - 1][0] > 0 and seq[p - 1] == seq[p - 2] == seq[p - 3]:
+                want_ready[gen] = (p, seq[p - 1][0], seq[p - 1][1])
+                break
+    polls = spark.createDataFrame(rows, "bucket string, prefix string, generation string, poll_no int, "
+                                        "polled_at timestamp, file_count long, total_size long")
+    got = {r.generation: (r.ready_poll, r.ready_count, r.ready_total_size) for r in ready_folders(polls).collect()}
+    assert got == want_ready
+    pending = {r.generation for r in never_ready(polls).collect()}
+    assert pending == {f"g{n}" for n in range(4 ** 6)} - set(want_ready)

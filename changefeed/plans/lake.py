@@ -138,3 +138,23 @@ SELECT event_ts AT TIME ZONE 'UTC' AS event_ts, wiki, type, user_name, bot, titl
        CAST(namespace_id AS BIGINT) AS namespace_id, count(*) AS copies
 FROM recentchanges GROUP BY ALL HAVING count(*) >= 2
 """
+
+REMOVE_DOUBLE_LOADS_SQL = """
+WITH copies AS (
+  SELECT event_ts AT TIME ZONE 'UTC' AS event_ts, wiki, type, user_name, bot, title,
+         CAST(namespace_id AS BIGINT) AS namespace_id, count(*) AS copies
+  FROM recentchanges GROUP BY ALL
+),
+hours AS (
+  SELECT date_trunc('hour', event_ts) AS event_hour, min(copies) AS m FROM copies GROUP BY 1
+),
+loads AS (
+  SELECT h.event_hour,
+         CASE WHEN count(*) FILTER (WHERE c.copies % h.m <> 0) = 0 THEN h.m ELSE 1 END AS loads
+  FROM copies c JOIN hours h ON date_trunc('hour', c.event_ts) = h.event_hour
+  GROUP BY h.event_hour, h.m
+)
+SELECT c.event_ts, c.wiki, c.type, c.user_name, c.bot, c.title, c.namespace_id
+FROM copies c JOIN loads l ON date_trunc('hour', c.event_ts) = l.event_hour,
+     range(CAST(c.copies // l.loads AS BIGINT)) AS r(i)
+"""

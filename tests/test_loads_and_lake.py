@@ -28,6 +28,8 @@ CASES = [
      lake.LAKE_VS_RAW_HOURLY_RECONCILIATION_SQL),
     ("rebuild_raw_from_lake", lake.rebuild_raw_from_lake, lake.REBUILD_RAW_FROM_LAKE_SQL),
     ("raw_duplicate_rows", lake.raw_duplicate_rows, lake.RAW_DUPLICATE_ROWS_SQL),
+    ("remove_double_loads", lake.remove_double_loads, lake.REMOVE_DOUBLE_LOADS_SQL),
+    ("rejected_object_notices", loads.rejected_object_notices, loads.REJECTED_OBJECT_NOTICES_SQL),
     ("message_replays", topic.message_replays, topic.MESSAGE_REPLAYS_SQL),
 ]
 

@@ -62,3 +62,15 @@ def test_parse_instant_normalizes_to_utc():
     assert parse_instant("2026-02-01") == dt.datetime(2026, 2, 1)
     aware = dt.datetime(2026, 2, 18, 12, tzinfo=dt.timezone(dt.timedelta(hours=-5)))
     assert parse_instant(aware) == dt.datetime(2026, 2, 18, 17)
+
+
+def test_command_line_lists_and_runs(spark, small_dir, workdir, capsys):
+    from changefeed.__main__ import jobs, main
+
+    main(["list"])
+    listed = capsys.readouterr().out
+    assert "kpi_overview" in listed and "load_ready_folders" in listed
+    assert "spark" not in jobs()
+    main(["run", "kpi_today", small_dir, "--as-of", "2026-02-10 12:00:00", "--out", f"{workdir}/kpi"])
+    row = spark.read.parquet(f"{workdir}/kpi").first()
+    assert str(row.day) == "2026-02-10"

@@ -23,6 +23,7 @@ CASES = [
     ("folder_ready_latency", loads.folder_ready_latency, loads.FOLDER_READY_LATENCY_SQL),
     ("load_ready_folders", loads.load_ready_folders, loads.LOAD_READY_FOLDERS_SQL),
     ("load_new_files_only", loads.load_new_files_only, loads.LOAD_NEW_FILES_ONLY_SQL),
+    ("folder_load_history", loads.folder_load_history, loads.FOLDER_LOAD_HISTORY_SQL),
     ("expired_lake_objects", lake.expired_lake_objects, lake.EXPIRED_LAKE_OBJECTS_SQL),
     ("lake_usage_by_day", lake.lake_usage_by_day, lake.LAKE_USAGE_BY_DAY_SQL),
     ("late_files_after_marker", lake.late_files_after_marker, lake.LATE_FILES_AFTER_MARKER_SQL),

@@ -58,10 +58,16 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return _sums(words, starts, starts + length)
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
+
+
 def shingle_set(text: str | None, length: int) -> np.ndarray:
     """The distinct runs of ``length`` words of a text with A-Z in lower case, as sorted hashes.
 
     A text of fewer words is one run; one without words has none.
     """
     words = word_hashes((text or "").encode("utf-8", "replace").lower())
-    return np.unique(run_hashes(words, min(length, len(words)))) if len(words) else words
+    return distinct(run_hashes(words, min(length, len(words)))) if len(words) else words

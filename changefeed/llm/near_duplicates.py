@@ -35,27 +35,35 @@ def linked(common: int, size_a: int, size_b: int) -> bool:
     return 100 * common >= 75 * (size_a + size_b - common)
 
 
-def part_keys(shingles: np.ndarray) -> np.ndarray:
-    """Join keys of a set: for its size band and the next, the XOR of each of ``PARTS`` parts that are not empty.
+def size_band(n_shingles: np.ndarray | int) -> np.ndarray:
+    """Linked sets lie in the same band or in adjacent ones."""
+    return (np.log(n_shingles) / BAND + 1e-9).astype(np.int64)
 
-    Linked sets lie in the same or in adjacent bands and differ in at most a seventh of their summed sizes. There are
-    half as many parts again as shingles that may differ. Small sets have fewer parts than ``PARTS`` and are dealt
-    out again with another seed until they fill it; of large sets ``PARTS`` parts are enough: sets at the threshold
-    agree in each with a chance of 0.44, hence in none with one of 1 in 100 million.
+
+def part_sums(shingles: np.ndarray, band: int) -> np.ndarray:
+    """The XOR of each of ``PARTS`` parts of a set, as dealt in a size band; 0 for an empty part.
+
+    Linked sets differ in at most a seventh of their summed sizes, and there are half as many parts again as shingles
+    that may differ. Small sets have fewer parts than ``PARTS`` and are dealt out again with another seed until they
+    fill it; of large sets ``PARTS`` parts are enough: sets at the threshold agree in each with a chance of 0.44,
+    hence in none with one of 1 in 100 million.
     """
-    own = int(np.log(len(shingles)) / BAND + 1e-9)
-    keys = []
-    for band in (own, own + 1):
-        parts = int(np.exp((band + 1) * BAND) * 3 / 7) + 1
-        for seed in range(-(-PARTS // parts)):
-            hashes = mixed(shingles + np.uint64((band << 20) + seed + 1))
-            part = hashes % np.uint64(parts)
-            used = min(parts, PARTS - seed * parts)
-            taken = part < used
-            part, sums = part[taken].astype(np.int64), np.zeros(used, np.uint64)
-            np.bitwise_xor.at(sums, part, hashes[taken])
-            keys.append(sums[np.bincount(part, minlength=used) > 0])
-    return np.concatenate(keys)
+    parts = int(np.exp((band + 1) * BAND) * 3 / 7) + 1
+    sums = []
+    for seed in range(-(-PARTS // parts)):
+        hashes = mixed(shingles + np.uint64((band << 20) + seed + 1))
+        part = hashes % np.uint64(parts)
+        used = min(parts, PARTS - seed * parts)
+        taken = part < used
+        sums.append(np.zeros(used, np.uint64))
+        np.bitwise_xor.at(sums[-1], part[taken].astype(np.int64), hashes[taken])
+    return np.concatenate(sums)
+
+
+def part_keys(sums: np.ndarray, band: int) -> np.ndarray:
+    """Join keys of the parts that are not empty: a hash that ends in the band (8 bits) and the part (6 bits)."""
+    keys = (mixed(sums) & ~np.uint64(0x3FFF)) | np.uint64((band & 0xFF) << 6) | np.arange(PARTS, dtype=np.uint64)
+    return keys[sums != 0]
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
@@ -65,41 +73,56 @@ def parity_bits(shingles: np.ndarray) -> bytes:
 
 
 def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(id, n_shingles, set_id, bits, keys)`` per document; ``set_id`` is equal for equal sets."""
+    """``(id, n_shingles, set_id, bits, marks, keys)`` per document; ``set_id`` is equal for equal sets.
+
+    ``marks`` are 32 bits of each part, for the set's own size band and then for the next.
+    """
     ship_package(docs.sparkSession)
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(text: str | None) -> tuple:
+        s = shingle_set(text, SHINGLE_WORDS)
+        if not len(s):
+            return 0, 0, b"", b"", b"", np.zeros(0, np.int64)
+        own = int(size_band(len(s)))
+        sums = [part_sums(s, band) for band in (own, own + 1)]
+        keys = np.concatenate([part_keys(sums[0], own), part_keys(sums[1], own + 1)]).view(np.int64)
+        return (len(s), int(mixed(s).sum().view(np.int64)), parity_bits(s),
+                *((x >> np.uint64(32)).astype(np.uint32).tobytes() for x in sums), keys)
+
+    types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+
+    def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                s = shingle_set(text.as_py(), SHINGLE_WORDS)
-                rows.append((len(s), int(mixed(s).sum().view(np.int64)), parity_bits(s), part_keys(s).view(np.int64))
-                            if len(s) else (0, 0, b"", np.zeros(0, np.int64)))
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            columns = list(zip(*(sketch(text.as_py()) for text in batch["text"]), strict=True)) or [[]] * len(types)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *(pa.array(c, t) for c, t in zip(
-                    columns, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())), strict=True))],
-                ["id", "n_shingles", "set_id", "bits", "keys"])
+                [batch["id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                ["id", "n_shingles", "set_id", "bits", "own_marks", "next_marks", "keys"])
 
     return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        sketch, "id long, n_shingles long, set_id long, bits binary, keys array<long>")
+        sketch_all, "id long, n_shingles long, set_id long, bits binary, own_marks binary, next_marks binary, "
+                    "keys array<long>")
 
 
-def close_pairs(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> list[tuple[int, int]]:
+def close_pairs(key: int, cross: bool, ids: np.ndarray, slots: np.ndarray, sizes: np.ndarray, bits: np.ndarray,
+                marks: np.ndarray) -> list[tuple[int, int]]:
     """Pairs of a group to compare in full: enough to connect what may be linked, not every pair.
 
-    Pairs well within the bound join their members first, one pair for each; pairs near the bound are added
-    wherever their members are not joined yet.
+    A pair is judged in the first of the groups that it shares: not where both sets belong to the band below, nor
+    where an earlier part agrees. Pairs well within the bound join their members first, one pair for each; pairs near
+    the bound are added wherever their members are not joined yet. With ``cross``, only pairs of different slots count.
     """
-    if len(ids) == 2:
-        distance = np.bitwise_count(bits[0] ^ bits[1]).sum()
-        return [(ids[0], ids[1])] if 7 * int(distance) <= sizes[0] + sizes[1] else []
+    earlier = marks[:, :key & 0x3F]
+    in_band = (size_band(sizes) & 0xFF) == (key >> 6 & 0xFF)
     joined, pairs, unsure = np.arange(len(ids)), [], []
     for i in range(len(ids) - 1):
-        distance = 7 * np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        bound = sizes[i + 1:] + sizes[i]
-        unsure += [(i, i + 1 + j) for j in np.flatnonzero((distance <= bound) & (distance > SURE * bound))]
-        for j in np.flatnonzero(distance <= SURE * bound) + i + 1:
+        rest = slice(i + 1, None)
+        distance = 7 * np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero((distance <= sizes[rest] + sizes[i]) & (in_band[rest] | in_band[i])
+                              & ((slots[rest] != slots[i]) | (not cross)))
+        near = near[~((earlier[near + i + 1] == earlier[i]) & (earlier[i] != 0)).any(axis=1)]
+        sure = distance[near] <= SURE * (sizes[near + i + 1] + sizes[i])
+        unsure += [(i, j) for j in near[~sure] + i + 1]
+        for j in near[sure] + i + 1:
             if joined[i] != joined[j]:
                 joined[joined == joined[j]] = joined[i]
                 pairs.append((i, j))
@@ -111,10 +134,12 @@ def candidates(sets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = batch["ids"].offsets.to_numpy() - batch["ids"].offsets[0].as_py()
-            ids, sizes = (batch[c].flatten().to_numpy() for c in ("ids", "sizes"))
-            bits = np.frombuffer(b"".join(batch["bits"].flatten().to_pylist()), np.uint64).reshape(len(ids), -1)
-            pairs = [p for i, j in zip(ends[:-1], ends[1:], strict=True)
-                     for p in close_pairs(ids[i:j], sizes[i:j], bits[i:j])]
+            ids, slots, sizes = (batch[c].flatten().to_numpy() for c in ("ids", "slots", "sizes"))
+            bits, marks = (np.frombuffer(b"".join(batch[c].flatten().to_pylist()), t).reshape(len(ids), -1)
+                           for c, t in (("bits", np.uint64), ("marks", np.uint32)))
+            pairs = [p for key, cross, i, j in zip(batch["key"].to_pylist(), batch["cross"].to_pylist(), ends[:-1],
+                                                   ends[1:], strict=True)
+                     for p in close_pairs(key, cross, *(x[i:j] for x in (ids, slots, sizes, bits, marks)))]
             a, b = np.array(sorted({(min(p), max(p)) for p in pairs}), np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -122,13 +147,19 @@ def candidates(sets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / block_rows).cast("int")
     members = keyed.join(shared, "key").select("id", "key", blocks.alias("blocks"),
-                                              F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
-    members = members.select("id", "key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    members = members.join(sets.select("id", "n_shingles", "bits"), "id")
-    groups = members.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.collect_list(F.struct("id", "n_shingles", "bits")).alias("m")).where(F.size("m") > 1)
-    return groups.select(F.col("m.id").alias("ids"), F.col("m.n_shingles").alias("sizes"), F.col("m.bits").alias("bits")
-                         ).mapInArrow(compare, "a long, b long").distinct()
+                                              F.pmod(F.xxhash64("id"), blocks).cast("int").alias("slot"))
+    members = members.select("id", "key", "slot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    own_band = F.floor(F.log("n_shingles") / F.lit(float(BAND)) + 1e-9).bitwiseAND(0xFF)
+    key_band = F.shiftrightunsigned("key", 6).bitwiseAND(0xFF)
+    members = members.join(sets.select("id", "n_shingles", "bits", "own_marks", "next_marks"), "id").select(
+        "key", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"),
+        F.struct("id", "slot", "n_shingles", "bits",
+                 F.when(own_band == key_band, F.col("own_marks")).otherwise(F.col("next_marks")).alias("marks")).alias("m"))
+    groups = members.groupBy("key", "i", "j").agg(F.collect_list("m").alias("m")).where(F.size("m") > 1)
+    return groups.select(
+        "key", (F.col("i") != F.col("j")).alias("cross"), F.col("m.id").alias("ids"), F.col("m.slot").alias("slots"),
+        F.col("m.n_shingles").alias("sizes"), F.col("m.bits").alias("bits"), F.col("m.marks").alias("marks")
+    ).mapInArrow(compare, "a long, b long").distinct()
 
 
 def similar(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -157,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     same_set = ["set_id", "n_shingles"]
     full = sketched.where("n_shingles > 0 AND id IS NOT NULL")
     firsts = full.groupBy(same_set).agg(F.min("id").alias("first"))
-    sets = full.join(firsts, same_set).where("id = first").select("id", "n_shingles", "bits", "keys")
+    sets = full.join(firsts, same_set).where("id = first").drop(*same_set[:1], "first")
     links = similar(candidates(sets), docs, doc_id, text)
     components = connected_components(links).toDF("first", "component")
     labels = firsts.join(components, "first", "left").select(*same_set, F.coalesce("component", "first").alias("component"))

@@ -54,3 +54,10 @@ def lake_hour(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with microseconds, as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1_000_000.0)
+
+
+def whole_hours(since, until) -> tuple[_dt.datetime, _dt.datetime]:
+    """The range ``[since, until)`` widened to the hours it touches."""
+    lo, hi = parse_instant(since), parse_instant(until)
+    floor = {"minute": 0, "second": 0, "microsecond": 0}
+    return lo.replace(**floor), (hi + _dt.timedelta(hours=1, microseconds=-1)).replace(**floor)

@@ -7,6 +7,7 @@ table, and is a small DataFrame with one row per check.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +57,12 @@ def _table_checks(table_name: str, df: DataFrame, not_null: list[str], unique: l
         totals = scoped.agg(F.count(F.lit(1)).alias("_rows"),
                             *[F.count_if(F.col(c).isNull()).alias(n) for c, n in zip(not_null, names)])
         checks = [(c, NOT_NULL, n) for c, n in zip(not_null, names)]
-    if not checks:
-        return _unique_count(table_name, scoped, unique[0]).limit(0)
-    pairs = ", ".join(f"'{c}', '{t}', coalesce({n}, 0L)" for c, t, n in checks)
-    stacked = totals.selectExpr(f"stack({len(checks)}, {pairs}) as (column_name, test, failures)")
-    report = stacked.select(F.lit(table_name).alias("table_name"), "column_name", "test", "failures")
-    if len(unique) > 1:
-        for column in unique:
-            report = report.unionByName(_unique_count(table_name, scoped, column))
-    return report
+    parts = [_unique_count(table_name, scoped, column) for column in unique] if len(unique) > 1 else []
+    if checks:
+        pairs = ", ".join(f"'{c}', '{t}', coalesce({n}, 0L)" for c, t, n in checks)
+        stacked = totals.selectExpr(f"stack({len(checks)}, {pairs}) as (column_name, test, failures)")
+        parts.insert(0, stacked.select(F.lit(table_name).alias("table_name"), "column_name", "test", "failures"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _unique_count(table_name: str, df: DataFrame, column: str) -> DataFrame:
@@ -83,10 +81,9 @@ def run_checks(tables: dict[str, DataFrame], not_null: dict[str, list[str]], uni
     table_name, column_name, test, failures, passed.
     """
     scopes = scopes or {}
-    report = None
-    for name in dict.fromkeys([*not_null, *unique]):
-        part = _table_checks(name, tables[name], not_null.get(name, []), unique.get(name, []), scopes.get(name))
-        report = part if report is None else report.unionByName(part)
+    report = reduce(DataFrame.unionByName, [
+        _table_checks(name, tables[name], not_null.get(name, []), unique.get(name, []), scopes.get(name))
+        for name in dict.fromkeys([*not_null, *unique]) if not_null.get(name) or unique.get(name)])
     return report.select(
         "table_name", "column_name", "test",
         F.col("failures").cast("bigint").alias("failures"),

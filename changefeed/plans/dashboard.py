@@ -8,10 +8,12 @@ over the named tables; the test suite compares the jobs with them.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.functions.timecols import to_utc_literal
+from changefeed.functions.timecols import parse_instant, to_utc_literal
 from changefeed.operators import marts, quality
 from changefeed.operators.staging import STAGING_DAYS, stage_events, window_start
 from changefeed.session import scratch_path
@@ -84,7 +86,9 @@ def approx_kpi_overview(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 def kpi_today(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """One row for the UTC day of as_of: events, edits, article edits, bot share."""
-    return marts.kpi_today(staged(spark, tables_dir, as_of), as_of)
+    day = parse_instant(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
+    raw = scan_raw(spark, table_path(tables_dir, RAW_TABLE), since=day, until=day + timedelta(days=1))
+    return marts.kpi_today(stage_events(raw, as_of), as_of)
 
 
 def top_pages_by_edits(spark, tables_dir, as_of=DEFAULT_AS_OF):

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefeed.operators import curate
 from changefeed.plans.defaults import DEFAULT_SINCE, DEFAULT_UNTIL
+from changefeed.functions.timecols import whole_hours
 from changefeed.sources.lake import replace_lake_hours
-from changefeed.sources.tables import read_table, spread_for_cpu
+from changefeed.sources.tables import read_table
 
 TOPIC_TABLE = "change_messages"
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retained topic, spread over the cores for JSON parsing."""
-    return spread_for_cpu(read_table(spark, tables_dir, TOPIC_TABLE))
+    return read_table(spark, tables_dir, TOPIC_TABLE)
 
 
 def curate_topic_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,14 +52,14 @@ def backfill_lake_hours(spark: SparkSession, tables_dir: str, since=DEFAULT_SINC
                         lake_path: str | None = None, markers_path: str | None = None) -> DataFrame:
     """Curated rows of ``[since, until)`` rebuilt from the retained topic in one batch.
 
-    With ``lake_path`` the rows replace exactly the dt/hour partitions they
-    fall in (dynamic partition overwrite) and each rewritten partition gets
-    a marker record under ``markers_path``.
+    With ``lake_path`` every hour that the range touches is rebuilt whole, in
+    the dt/hour partitions of the lake (dynamic partition overwrite), and each
+    rewritten partition gets a marker record under ``markers_path``.
     """
-    rows = curate.events_in_range(curate.curate_events(_topic(spark, tables_dir)), since, until)
+    curated = curate.curate_events(_topic(spark, tables_dir))
     if lake_path is not None:
-        replace_lake_hours(rows, lake_path, markers_path)
-    return rows
+        replace_lake_hours(curate.events_in_range(curated, *whole_hours(since, until)), lake_path, markers_path)
+    return curate.events_in_range(curated, since, until)
 
 
 MESSAGE_REPLAYS_SQL = """

@@ -49,18 +49,3 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before CPU-heavy per-row work.
-
-    A table held in few large files is read by few tasks. When the scan has
-    fewer partitions than the cluster has cores, rows are dealt round-robin to
-    one partition per core; a scan that is already wide is left alone.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        return df  # sessions without RDD access (remote clients) keep the scan as planned
-    return df.repartition(cores) if narrow else df

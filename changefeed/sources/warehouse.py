@@ -8,6 +8,7 @@ day folders and the remaining filters use Parquet row-group statistics.
 from __future__ import annotations
 
 import datetime as _dt
+import time as _time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from changefeed.schemas import RAW_COLUMNS, STAGING, STAGING_COLUMNS
 from changefeed.session import apply_required_conf
 
 DAY_COLUMN = "event_date"
+LOAD_COLUMN = "load_id"
 RAW_CLUSTER = ("wiki", "namespace_id")
 STAGING_CLUSTER = ("wiki", "event_type", "namespace_id")
 
@@ -115,27 +117,26 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 def replace_raw_days(df: DataFrame, path: str, since, until) -> None:
     """Replace the raw table's days inside ``[since, until)`` with the rows of ``df``.
 
-    Uses dynamic partition overwrite: a day in the range that ``df`` has rows
-    for is replaced whole; every other day is left untouched. A day with no
-    replacement rows is kept as it is, since the source of a rebuild (the
-    lake) keeps files for a short time only and an absent day more often
-    means expired files than an empty day.
+    A day that ``df`` has rows for is replaced whole, with the rows of every
+    load it held; every other day is left untouched. Rows go under a load of
+    their own where the table is partitioned by load, so loads, rebuilds and
+    repairs can follow each other. A day with no replacement rows is kept as
+    it is, since the source of a rebuild (the lake) keeps files for a short
+    time only and an absent day more often means expired files than an empty
+    day. ``df`` must not read the days it replaces.
     """
     lo, hi = parse_instant(since), parse_instant(until)
     if lo.time() != _dt.time(0) or hi.time() != _dt.time(0):
         raise ValueError("since and until must fall on UTC midnights to replace whole days")
     in_range = df.where((F.col("event_ts") >= to_utc_literal(lo)) & (F.col("event_ts") < to_utc_literal(hi)))
     out = in_range.select(*RAW_COLUMNS).withColumn(DAY_COLUMN, F.to_date("event_ts"))
-    (
-        _clustered_by_day(out, RAW_CLUSTER)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .partitionBy(DAY_COLUMN)
-        .parquet(path)
-    )
-
-
-def day_range(since, until) -> list[_dt.date]:
-    lo, hi = parse_instant(since).date(), parse_instant(until).date()
-    return [lo + _dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    by_load = LOAD_COLUMN in df.sparkSession.read.parquet(path).columns
+    load = [F.lit(f"rebuild-{_time.time_ns()}").alias(LOAD_COLUMN)] if by_load else []
+    for day in [r[0] for r in out.select(DAY_COLUMN).distinct().orderBy(DAY_COLUMN).collect()]:
+        writer = (
+            _clustered_by_day(out.where(F.col(DAY_COLUMN) == F.lit(day)), RAW_CLUSTER).select(*RAW_COLUMNS, *load)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        )
+        (writer.partitionBy(LOAD_COLUMN) if by_load else writer).parquet(f"{path.rstrip('/')}/{DAY_COLUMN}={day}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changefeed.plans import lake, topic
 from changefeed.schemas import LAKE_COLUMNS
 from changefeed.sources.lake import read_lake, write_lake
-from changefeed.sources.warehouse import materialize_staging, read_staging, scan_raw, write_raw_table
+from changefeed.sources.warehouse import read_staging, scan_raw, write_raw_table
 from changefeed.streaming.curate import read_markers
 
 
@@ -74,7 +74,6 @@ def test_staging_overwrite_drops_expired_days(spark, small_dir, workdir):
     oldest = read_staging(spark, path).agg(F.min("event_date")).first()[0]
     assert oldest >= dt.date(2026, 1, 19)
     assert later.count() == dashboard.build_staging(spark, small_dir).count()
-    assert materialize_staging is not None
 
 
 def test_repair_double_loads_rewrites_only_its_days(spark, workdir):

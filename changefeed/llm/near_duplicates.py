@@ -143,14 +143,16 @@ def candidates(sets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
             a, b = np.array(sorted({(min(p), max(p)) for p in pairs}), np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    keyed = sets.select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    own_band = F.floor(F.log("n_shingles") / F.lit(float(BAND)) + 1e-9).bitwiseAND(0xFF)
+    key_band = F.shiftrightunsigned("key", 6).bitwiseAND(0xFF)
+    keyed = sets.select("id", own_band.alias("band"), F.explode("keys").alias("key"))
+    # Sets that only meet in the band above their own also meet in their own.
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.bool_or(F.col("band") == key_band).alias("at_home")
+                                      ).where("n > 1 AND at_home").drop("at_home")
     blocks = F.ceil(F.col("n") / block_rows).cast("int")
     members = keyed.join(shared, "key").select("id", "key", blocks.alias("blocks"),
                                               F.pmod(F.xxhash64("id"), blocks).cast("int").alias("slot"))
     members = members.select("id", "key", "slot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    own_band = F.floor(F.log("n_shingles") / F.lit(float(BAND)) + 1e-9).bitwiseAND(0xFF)
-    key_band = F.shiftrightunsigned("key", 6).bitwiseAND(0xFF)
     members = members.join(sets.select("id", "n_shingles", "bits", "own_marks", "next_marks"), "id").select(
         "key", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"),
         F.struct("id", "slot", "n_shingles", "bits",

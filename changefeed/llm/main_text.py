@@ -162,7 +162,7 @@ def surges(lines: list[Line | None], window: int = WINDOW_LINES) -> list[tuple[l
 
 
 def main_text(html: str | None) -> str:
-    """The page's article, blocks joined by line breaks; empty for null, empty or text-free pages.
+    """The page's article, a blank line between blocks; empty for null, empty or text-free pages.
 
     Where the page has an ``article`` or ``main`` element with text, runs outside it are left out. Of the rest, runs
     that surge to ``MIN_SURGE`` characters are kept, or the largest if none does.
@@ -173,7 +173,7 @@ def main_text(html: str | None) -> str:
     else:
         kept = [run for run, peak in runs if peak >= MIN_SURGE]
         kept = kept or [run for run, _ in sorted(runs, key=lambda r: -r[1])[:1]]
-    return "\n".join(line.text for run in kept for line in run)
+    return "\n\n".join(line.text for run in kept for line in run)
 
 
 def extracted_text(html: Column, spark: SparkSession) -> Column:

@@ -129,7 +129,7 @@ def test_main_text_leaves_out_side_matter():
     page = (f"<html><head><title>T</title><style>p{{}}</style></head><body><div class='top-menu'><a href=/>Home</a></div>"
             f"<div><h1>Head &amp; line</h1><p>{body}<p>Short\n end.<div class='cookie-notice'>We use cookies</div></div>"
             "<div id=comments><p>First!</div><footer>(c)</footer></body></html>")
-    assert main_text.main_text(page) == f"Head & line\n{body}\nShort end."
+    assert main_text.main_text(page) == f"Head & line\n\n{body}\n\nShort end."
     assert main_text.main_text(f"<nav>Menu</nav><article><p>Hi.</p></article><p>{body}</p>") == "Hi."
     assert [main_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ MAX_SAMPLE_PER_CLASS = 9000
 THRESHOLD = 0.7
 ROUNDS, STEP, SHRINKAGE = 200, 0.05, 1.0
 SAMPLE_TASKS = 12
+BLOCK_HITS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -74,17 +76,26 @@ def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"toxic": [texts[0]], "clean": [texts[1]], "counts": [counts.tobytes()]})
 
 
-def _fit(hits: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on the ratios of each text's buckets, by full-batch Adam with an L2 penalty."""
-    row = np.repeat(np.arange(len(hits)), [len(h) for h in hits])
-    col = np.concatenate([*hits, np.zeros(0, np.int32)]).astype(np.int64)
+def _fit(hits: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression on the ratios of each text's buckets, by full-batch Adam with an L2 penalty.
+
+    ``hits`` lists the buckets of all texts end to end. They are gone through in blocks, so that the driver needs
+    little more memory than the list itself.
+    """
+    ends = np.append(0, np.cumsum(lengths))
+    edges = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], BLOCK_HITS)), len(lengths)))
     params = np.zeros(len(ratios) + 1)
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for k in range(1, ROUNDS + 1):
-        logit = np.bincount(row, (params[:-1] * ratios)[col], len(hits)) + params[-1]
-        error = (1 / (1 + np.exp(-logit)) - toxic) / len(hits)
-        slope = np.append(np.bincount(col, error[row], len(ratios)) * ratios
-                          + SHRINKAGE * params[:-1] / len(hits), error.sum())
+        weights, slope = params[:-1] * ratios, np.zeros_like(params)
+        for i, j in zip([0, *edges], edges, strict=False):
+            col, logit, full = hits[ends[i]:ends[j]], np.full(j - i, params[-1]), lengths[i:j] > 0
+            if len(col):
+                logit[full] += np.add.reduceat(weights[col], ends[i:j][full] - ends[i])
+            error = (1 / (1 + np.exp(-logit)) - toxic[i:j]) / len(toxic)
+            slope[:-1] += np.bincount(col, np.repeat(error, lengths[i:j]), len(ratios))
+            slope[-1] += error.sum()
+        slope[:-1] = slope[:-1] * ratios + SHRINKAGE * params[:-1] / len(toxic)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         params -= STEP * np.sqrt(1 - 0.99**k) / (1 - 0.9**k) * mean / (np.sqrt(square) + 1e-9)
     return params[:-1] * ratios, float(params[-1])
@@ -127,8 +138,11 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
             hits = [finder(text).astype(np.int32).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"], "hits": pa.array(hits, pa.binary())})
 
-    rows = spread.mapInArrow(find_hits, "toxic int, hits binary").toPandas()
-    weights, bias = _fit([np.frombuffer(h, np.int32) for h in rows["hits"]], rows["toxic"].to_numpy(), ratios)
+    found = spread.mapInArrow(find_hits, "toxic int, hits binary").toArrow()
+    toxic, lengths = found["toxic"].to_numpy(), pc.binary_length(found["hits"]).to_numpy() // 4
+    hits = np.frombuffer(b"".join(h.as_py() for h in found["hits"]), np.int32)
+    del found
+    weights, bias = _fit(hits, lengths, toxic, ratios)
     return ToxicityModel(buckets, weights, bias)
 
 

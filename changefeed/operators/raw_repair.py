@@ -1,9 +1,8 @@
 """Finding and repairing repeated loads in the raw table.
 
 The raw table has no key, and two real edits can look identical, so a row
-seen twice is not by itself an error. A folder load is per lake hour; a
-re-loaded hour shows up as every row of that hour repeated the same number
-of times.
+seen twice is not by itself an error. Double loads are told from genuine
+repeats by the load and the lake file that the table records for each row.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.timecols import hour_start, parse_instant, to_utc_literal
+from changefeed.functions.timecols import parse_instant, to_utc_literal
 from changefeed.schemas import RAW_COLUMNS
 
 
@@ -29,33 +28,22 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     return row_copies(raw).where(F.col("copies") >= 2)
 
 
-def load_multiplicity(copies: DataFrame) -> DataFrame:
-    """Per event hour, how many times the hour appears to have been loaded.
+def mark_double_loads(loaded: DataFrame) -> DataFrame:
+    """Adds ``loaded_again``: whether an earlier load already brought the row's file.
 
-    It is the smallest copy count of any distinct row in the hour, accepted
-    only when every row's copy count is a multiple of it; otherwise 1. A
-    genuinely repeated edit in a once-loaded hour leaves the hour's minimum
-    at 1, so it is kept.
+    A load brings a file whole, so all of a file's rows under any but its lowest ``load_id`` are repeats. Rows that
+    name no file count as loaded once. The join's small side has one row per file.
     """
-    hourly = copies.select("*", hour_start(F.col("event_ts")).alias("event_hour"))
-    mins = hourly.groupBy("event_hour").agg(F.min("copies").alias("m"))
-    checked = hourly.join(mins, "event_hour").groupBy("event_hour").agg(
-        F.first("m").alias("m"), F.count_if(F.col("copies") % F.col("m") != 0).alias("bad"))
-    return checked.select("event_hour", F.when(F.col("bad") == 0, F.col("m")).otherwise(F.lit(1)).alias("loads"))
+    first = loaded.groupBy("object_name").agg(F.min("load_id").alias("first_load"))
+    return loaded.join(first, "object_name", "left").select(
+        *[loaded[c] for c in loaded.columns],
+        F.coalesce(F.col("object_name").isNotNull() & (F.col("load_id") > F.col("first_load")), F.lit(False))
+        .alias("loaded_again"))
 
 
-def remove_double_loads(raw: DataFrame) -> DataFrame:
-    """The raw table with re-loaded hours reduced to one load.
-
-    Rows are grouped first (one row per distinct value with its count), so
-    an hour's many identical copies never travel as separate rows; each kept
-    row is expanded back to ``copies / loads`` occurrences at the end.
-    """
-    copies = row_copies(raw)
-    loads = load_multiplicity(copies)
-    keyed = copies.select("*", hour_start(F.col("event_ts")).alias("event_hour")).join(loads, "event_hour")
-    keep = (F.col("copies") / F.col("loads")).cast("int")
-    return keyed.select(*RAW_COLUMNS, F.explode(F.array_repeat(F.lit(1), keep)).alias("_n")).drop("_n")
+def remove_double_loads(loaded: DataFrame) -> DataFrame:
+    """The rows of each file's first load; equal rows within that load are separate edits and stay."""
+    return mark_double_loads(loaded).where(~F.col("loaded_again")).drop("loaded_again")
 
 
 def rebuild_from_lake(lake_rows: DataFrame, inventory: DataFrame, since, until) -> DataFrame:

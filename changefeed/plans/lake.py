@@ -1,18 +1,19 @@
 """Lake housekeeping and repair jobs over the object listing and lake contents.
 
-Reads ``lake_objects``, ``lake_rows``, ``object_notices`` and ``recentchanges``
-from a tables folder. The ``*_SQL`` constants state the results in plain SQL.
+Reads ``lake_objects``, ``lake_rows``, ``object_notices``, ``recentchanges`` and
+``loaded_rows`` from a tables folder. The ``*_SQL`` constants state the results in plain SQL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changefeed.operators import lake_audit, notices, raw_repair
 from changefeed.plans.defaults import DEFAULT_AS_OF, DEFAULT_SINCE, DEFAULT_UNTIL
 from changefeed.sources.tables import read_table, table_path
 from changefeed.session import checkpoint_root
-from changefeed.sources.warehouse import replace_raw_days, scan_raw
+from changefeed.sources.warehouse import FILE_COLUMN, LOAD_COLUMN, replace_raw_days, scan_raw
 
 
 def expired_lake_objects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -58,22 +59,24 @@ def raw_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw table with hours that were loaded more than once reduced to one load."""
-    return raw_repair.remove_double_loads(read_table(spark, tables_dir, "recentchanges"))
+    """The loaded rows without those of files that an earlier load had brought."""
+    return raw_repair.remove_double_loads(read_table(spark, tables_dir, "loaded_rows"))
 
 
 def repair_double_loads(spark: SparkSession, raw_path: str, since, until) -> DataFrame:
-    """Rewrite the raw table's days in ``[since, until)`` with re-loaded hours reduced to one load.
+    """Rewrite the raw table's days in ``[since, until)`` that hold rows of files loaded again, without those rows.
 
-    The repaired rows are saved with ``checkpoint()`` in the session's shared
-    checkpoint folder first, so the rewrite no longer reads the table it
-    replaces; then exactly the days in the range are replaced. Returns the
-    repaired rows.
+    The rows to keep are first saved with ``checkpoint()`` in the session's shared checkpoint folder, so the rewrite
+    no longer reads the table it replaces. They keep their load and file, so later loads and repairs work on the
+    table as before. Returns the rows of the rewritten days.
     """
     checkpoint_root(spark)
-    repaired = raw_repair.remove_double_loads(scan_raw(spark, raw_path, since=since, until=until)).checkpoint()
-    replace_raw_days(repaired, raw_path, since, until)
-    return repaired
+    loaded = scan_raw(spark, raw_path, since=since, until=until, keep=(LOAD_COLUMN, FILE_COLUMN))
+    marked = raw_repair.mark_double_loads(loaded).withColumn("day", F.to_date("event_ts"))
+    days = marked.where("loaded_again").select("day").distinct()
+    kept = marked.where(~F.col("loaded_again")).join(days, "day", "left_semi").select(*loaded.columns).checkpoint()
+    replace_raw_days(kept, raw_path, since, until)
+    return kept
 
 
 _DATA_RULE = """NOT (suffix(name, '/') OR suffix(name, '_SUCCESS') OR suffix(name, '_metadata')
@@ -140,21 +143,6 @@ FROM recentchanges GROUP BY ALL HAVING count(*) >= 2
 """
 
 REMOVE_DOUBLE_LOADS_SQL = """
-WITH copies AS (
-  SELECT event_ts AT TIME ZONE 'UTC' AS event_ts, wiki, type, user_name, bot, title,
-         CAST(namespace_id AS BIGINT) AS namespace_id, count(*) AS copies
-  FROM recentchanges GROUP BY ALL
-),
-hours AS (
-  SELECT date_trunc('hour', event_ts) AS event_hour, min(copies) AS m FROM copies GROUP BY 1
-),
-loads AS (
-  SELECT h.event_hour,
-         CASE WHEN count(*) FILTER (WHERE c.copies % h.m <> 0) = 0 THEN h.m ELSE 1 END AS loads
-  FROM copies c JOIN hours h ON date_trunc('hour', c.event_ts) = h.event_hour
-  GROUP BY h.event_hour, h.m
-)
-SELECT c.event_ts, c.wiki, c.type, c.user_name, c.bot, c.title, c.namespace_id
-FROM copies c JOIN loads l ON date_trunc('hour', c.event_ts) = l.event_hour,
-     range(CAST(c.copies // l.loads AS BIGINT)) AS r(i)
+SELECT load_id, object_name, event_ts AT TIME ZONE 'UTC' AS event_ts, wiki, type, user_name, bot, title, namespace_id
+FROM loaded_rows QUALIFY load_id = min(load_id) OVER (PARTITION BY object_name)
 """

@@ -21,6 +21,7 @@ PIPELINE_TABLES = (
     "object_notices",
     "folder_polls",
     "recentchanges",
+    "loaded_rows",
 )
 
 

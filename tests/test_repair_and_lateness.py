@@ -12,36 +12,24 @@ from changefeed.plans import topic
 from changefeed.sources.tables import read_table
 from tests import brute
 
-RAW_SCHEMA = ("event_ts timestamp, wiki string, type string, user_name string, bot boolean, title string, "
-              "namespace_id long")
+LOADED_SCHEMA = ("load_id long, object_name string, event_ts timestamp, wiki string, type string, user_name string, "
+                 "bot boolean, title string, namespace_id long")
 
 
-def _hour_rows(hour: dt.datetime, n: int, tag: str):
-    return [(hour + dt.timedelta(minutes=i), "enwiki", "edit", f"{tag}{i % 3}", i % 2 == 0, f"T{i}", 0)
-            for i in range(n)]
+def _file_rows(load: int, name: str, minutes: list[int]):
+    return [(load, name, dt.datetime(2026, 2, 1, 1, m), "w", "edit", "u", False, "t", 0) for m in minutes]
 
 
 def test_remove_double_loads(spark):
-    h1, h2, h3, h4 = (dt.datetime(2026, 2, 1, h) for h in (1, 2, 3, 4))
-    once = _hour_rows(h1, 5, "a") + [_hour_rows(h1, 1, "a")[0]]        # a genuine repeat in a once-loaded hour
-    twice = _hour_rows(h2, 4, "b") * 2                                   # hour loaded twice
-    twice_with_repeat = (_hour_rows(h3, 3, "c") + [_hour_rows(h3, 1, "c")[0]]) * 2
-    thrice = _hour_rows(h4, 2, "d") * 3
-    raw = spark.createDataFrame(once + twice + twice_with_repeat + thrice, RAW_SCHEMA)
-    got = Counter(tuple(r) for r in raw_repair.remove_double_loads(raw).collect())
-    want = Counter(once + _hour_rows(h2, 4, "b") + _hour_rows(h3, 3, "c") + [_hour_rows(h3, 1, "c")[0]]
-                   + _hour_rows(h4, 2, "d"))
-    assert got == want
-
-
-def test_remove_double_loads_on_tables(spark, small_dir):
-    raw = read_table(spark, small_dir, "recentchanges")
-    repaired = raw_repair.remove_double_loads(raw)
-    dupes = raw_repair.duplicate_rows(raw).count()
-    assert repaired.count() <= raw.count()
-    # The repair never drops a distinct row, only extra copies.
-    assert repaired.distinct().count() == raw.distinct().count()
-    assert raw_repair.duplicate_rows(repaired).count() <= dupes
+    first = _file_rows(3, "a", [1, 1, 2])            # two edits that look alike
+    late = _file_rows(9, "late", [1])                # a late file that only the second load brought
+    unnamed = _file_rows(3, None, [5]) + _file_rows(9, None, [5])
+    again = _file_rows(9, "a", [1, 1, 2]) + _file_rows(11, "a", [1, 1, 2])
+    loaded = spark.createDataFrame(again + first + late + unnamed, LOADED_SCHEMA)
+    once = raw_repair.remove_double_loads(loaded)
+    assert once.columns == loaded.columns
+    assert Counter(map(tuple, once.collect())) == Counter(first + late + unnamed)
+    assert Counter(map(tuple, raw_repair.remove_double_loads(once).collect())) == Counter(first + late + unnamed)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

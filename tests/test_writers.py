@@ -81,10 +81,19 @@ def test_repair_double_loads_rewrites_only_its_days(spark, workdir):
 
     raw_path = f"{workdir}/raw"
     schema = ("event_ts timestamp, wiki string, type string, user_name string, bot boolean, title string, "
-              "namespace_id long")
-    hour = [(dt.datetime(2026, 2, 2, 5, i), "w", "edit", f"u{i}", False, f"t{i}", 0) for i in range(4)]
-    other_day = [(dt.datetime(2026, 2, 9, 5, i), "w", "edit", f"v{i}", False, f"t{i}", 0) for i in range(2)]
-    write_raw_table(spark.createDataFrame(hour * 2 + other_day * 2, schema), raw_path)
+              "namespace_id long, object_name string, load_id string")
+
+    def load(load_id: str, day: int, name: str) -> list[tuple]:
+        rows = [(dt.datetime(2026, 2, day, 5, i // 2), "w", "edit", "u", False, "t", 0) for i in range(4)]
+        write_raw_table(spark.createDataFrame([(*r, name, load_id) for r in rows], schema), raw_path,
+                        extra_partitions=("load_id",), extra_columns=("object_name",))
+        return rows
+
+    kept = load("a", 2, "f") + load("b", 2, "late") + load("a", 3, "g") + load("a", 9, "h") + load("b", 9, "h")
+    load("b", 2, "f")
+    for _ in range(2):
+        repair_double_loads(spark, raw_path, "2026-02-01", "2026-02-08")
+        assert Counter(map(tuple, scan_raw(spark, raw_path, since="2026-01-01").collect())) == Counter(kept)
+    load("c", 2, "f")
     repair_double_loads(spark, raw_path, "2026-02-01", "2026-02-08")
-    got = Counter(tuple(r) for r in scan_raw(spark, raw_path, since="2026-01-01").collect())
-    assert got == Counter(hour + other_day * 2)
+    assert Counter(map(tuple, scan_raw(spark, raw_path, since="2026-01-01").collect())) == Counter(kept)

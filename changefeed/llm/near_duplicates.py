@@ -27,7 +27,7 @@ BAND = np.log(4 / 3)
 PARTS = 32
 SKETCH_BITS = 2048
 BLOCK_ROWS = 1000
-SURE = 0.8
+LIKELY = 0.85
 
 
 def linked(common: int, size_a: int, size_b: int) -> bool:
@@ -103,49 +103,62 @@ def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                     "keys array<long>")
 
 
-def close_pairs(key: int, cross: bool, ids: np.ndarray, slots: np.ndarray, sizes: np.ndarray, bits: np.ndarray,
-                marks: np.ndarray) -> list[tuple[int, int]]:
+def close_pairs(key: int, cross: bool, settled: bool, ids: np.ndarray, slots: np.ndarray, sizes: np.ndarray,
+                labels: np.ndarray, bits: np.ndarray, marks: np.ndarray) -> list[tuple[int, int, bool]]:
     """Pairs of a group to compare in full: enough to connect what may be linked, not every pair.
 
     A pair is judged in the first of the groups that it shares: not where both sets belong to the band below, nor
-    where an earlier part agrees. Pairs well within the bound join their members first, one pair for each; pairs near
-    the bound are added wherever their members are not joined yet. With ``cross``, only pairs of different slots count.
+    where an earlier part agrees. Pairs that are likely linked join their members first, one pair for each, and are
+    marked True: other pairs were left out on their account. Pairs near the bound are added wherever their members are
+    not joined yet. If the ``labels`` are ``settled``, they alone tell what is joined, and no pair joins others. With
+    ``cross``, only pairs of different slots count.
     """
     earlier = marks[:, :key & 0x3F]
     in_band = (size_band(sizes) & 0xFF) == (key >> 6 & 0xFF)
-    joined, pairs, unsure = np.arange(len(ids)), [], []
+    joined, pairs, unsure = labels.copy(), [], []
     for i in range(len(ids) - 1):
         rest = slice(i + 1, None)
-        distance = 7 * np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        near = np.flatnonzero((distance <= sizes[rest] + sizes[i]) & (in_band[rest] | in_band[i])
+        distance = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        most = (sizes[rest] + sizes[i]) / 7
+        near = np.flatnonzero((distance <= most) & (in_band[rest] | in_band[i]) & (labels[rest] != labels[i])
                               & ((slots[rest] != slots[i]) | (not cross)))
         near = near[~((earlier[near + i + 1] == earlier[i]) & (earlier[i] != 0)).any(axis=1)]
-        sure = distance[near] <= SURE * (sizes[near + i + 1] + sizes[i])
-        unsure += [(i, j) for j in near[~sure] + i + 1]
-        for j in near[sure] + i + 1:
+        # The distance at which sketches lie on average when LIKELY times the bound of shingles differ.
+        likely = (distance[near] <= SKETCH_BITS / 2 * -np.expm1(-2 * LIKELY * most[near] / SKETCH_BITS)) & (not settled)
+        unsure += [(i, j) for j in near[~likely] + i + 1]
+        for j in near[likely] + i + 1:
             if joined[i] != joined[j]:
                 joined[joined == joined[j]] = joined[i]
                 pairs.append((i, j))
-    return [(ids[i], ids[j]) for i, j in pairs + [(i, j) for i, j in unsure if joined[i] != joined[j]]]
+    return [(ids[i], ids[j], True) for i, j in pairs] + [
+        (ids[i], ids[j], False) for i, j in unsure if joined[i] != joined[j]]
 
 
-def candidates(sets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(a, b)``: ids of sets that share a key and may be linked. Large groups are compared in blocks."""
+def candidates(sets: DataFrame, keys: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(a, b, joins)``: ids of sets that share a key and may be linked. Large groups are compared in blocks.
+
+    Pairs were left out where pairs that ``joins`` marks connect their members. If ``sets`` have a ``component``, no
+    pair is left out but those within a component. ``keys`` are the only ones to compare, by default all.
+    """
+    known = [c for c in sets.columns if c == "component"]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = batch["ids"].offsets.to_numpy() - batch["ids"].offsets[0].as_py()
-            ids, slots, sizes = (batch[c].flatten().to_numpy() for c in ("ids", "slots", "sizes"))
+            ids, slots, sizes, labels = (batch[c].flatten().to_numpy() for c in ("ids", "slots", "sizes", "labels"))
             bits, marks = (np.frombuffer(b"".join(batch[c].flatten().to_pylist()), t).reshape(len(ids), -1)
                            for c, t in (("bits", np.uint64), ("marks", np.uint32)))
             pairs = [p for key, cross, i, j in zip(batch["key"].to_pylist(), batch["cross"].to_pylist(), ends[:-1],
                                                    ends[1:], strict=True)
-                     for p in close_pairs(key, cross, *(x[i:j] for x in (ids, slots, sizes, bits, marks)))]
-            a, b = np.array(sorted({(min(p), max(p)) for p in pairs}), np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                     for p in close_pairs(key, cross, bool(known),
+                                          *(x[i:j] for x in (ids, slots, sizes, labels, bits, marks)))]
+            a, b, joins = np.array(sorted({(min(p[:2]), max(p[:2]), p[2]) for p in pairs}), np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(joins == 1)], ["a", "b", "joins"])
 
     own_band = F.floor(F.log("n_shingles") / F.lit(float(BAND)) + 1e-9).bitwiseAND(0xFF)
     key_band = F.shiftrightunsigned("key", 6).bitwiseAND(0xFF)
     keyed = sets.select("id", own_band.alias("band"), F.explode("keys").alias("key"))
+    keyed = keyed if keys is None else keyed.join(keys, "key", "left_semi")
     # Sets that only meet in the band above their own also meet in their own.
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.bool_or(F.col("band") == key_band).alias("at_home")
                                       ).where("n > 1 AND at_home").drop("at_home")
@@ -153,19 +166,20 @@ def candidates(sets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     members = keyed.join(shared, "key").select("id", "key", blocks.alias("blocks"),
                                               F.pmod(F.xxhash64("id"), blocks).cast("int").alias("slot"))
     members = members.select("id", "key", "slot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    members = members.join(sets.select("id", "n_shingles", "bits", "own_marks", "next_marks"), "id").select(
+    members = members.join(sets.select("id", "n_shingles", "bits", "own_marks", "next_marks", *known), "id").select(
         "key", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"),
-        F.struct("id", "slot", "n_shingles", "bits",
+        F.struct("id", "slot", "n_shingles", "bits", *known,
                  F.when(own_band == key_band, F.col("own_marks")).otherwise(F.col("next_marks")).alias("marks")).alias("m"))
     groups = members.groupBy("key", "i", "j").agg(F.collect_list("m").alias("m")).where(F.size("m") > 1)
     return groups.select(
         "key", (F.col("i") != F.col("j")).alias("cross"), F.col("m.id").alias("ids"), F.col("m.slot").alias("slots"),
-        F.col("m.n_shingles").alias("sizes"), F.col("m.bits").alias("bits"), F.col("m.marks").alias("marks")
-    ).mapInArrow(compare, "a long, b long").distinct()
+        F.col("m.n_shingles").alias("sizes"), F.col("m.bits").alias("bits"), F.col("m.marks").alias("marks"),
+        F.col("m.component" if known else "m.id").alias("labels")
+    ).mapInArrow(compare, "a long, b long, joins boolean").distinct()
 
 
-def similar(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole texts are linked."""
+def judged(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The pairs ``(a, b, joins)`` and whether their whole texts are ``linked``."""
     @F.pandas_udf("boolean")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         def check(x: str, y: str) -> bool:
@@ -176,7 +190,27 @@ def similar(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFr
 
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .where(compare("text_a", "text_b")).select("a", "b"))
+            .select("a", "b", "joins", compare("text_a", "text_b").alias("linked")))
+
+
+def all_links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``(a, b)``: links that connect all sets that links connect.
+
+    Where a pair that was to join others turns out not to be linked, the groups that its members share are compared
+    again, now by the components that the links found so far make up.
+    """
+    first = stored(judged(candidates(sets), docs, doc_id, text), "judged-pairs")
+    links = first.where("linked").select("a", "b")
+    failed = first.where("joins AND NOT linked").select("a", "b")
+    if failed.isEmpty():
+        return links
+    keys_of = sets.select("id", "keys")
+    shared = failed.join(keys_of.toDF("a", "keys_a"), "a").join(keys_of.toDF("b", "keys_b"), "b").select(
+        F.explode(F.array_intersect("keys_a", "keys_b")).alias("key")).distinct()
+    components = connected_components(links).toDF("id", "found")
+    known = sets.join(components, "id", "left").withColumn("component", F.coalesce("found", "id")).drop("found")
+    more = judged(candidates(known, shared), docs, doc_id, text).where("linked").select("a", "b")
+    return links.union(more)
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,8 +225,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     full = sketched.where("n_shingles > 0 AND id IS NOT NULL")
     firsts = full.groupBy(same_set).agg(F.min("id").alias("first"))
     sets = full.join(firsts, same_set).where("id = first").drop(*same_set[:1], "first")
-    links = similar(candidates(sets), docs, doc_id, text)
-    components = connected_components(links).toDF("first", "component")
+    components = connected_components(all_links(sets, docs, doc_id, text)).toDF("first", "component")
     labels = firsts.join(components, "first", "left").select(*same_set, F.coalesce("component", "first").alias("component"))
     rows = sketched.select("id", *same_set).join(labels, same_set, "left")
     return rows.select(F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce(

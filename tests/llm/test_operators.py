@@ -60,6 +60,19 @@ def test_near_duplicates_match_all_pairs(docs):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_edits_of_long_documents_link_over_their_original(spark):
+    r = random.Random(4)
+    prose = lambda n: [f"w{r.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 60, 3):
+        base = prose(5000)
+        edits = [prose(520) + base[520:], base[:3000] + prose(520) + base[3520:]]
+        rows += [(i + k, " ".join(words)) for k, words in enumerate([*edits, base])]
+    r.shuffle(rows)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.component_id for x in found} == {i: i // 3 * 3 for i in range(60)}
+
+
 def test_repeats_match_a_scan_in_order(docs):
     rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     seen, expected = set(), {}

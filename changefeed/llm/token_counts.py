@@ -31,7 +31,10 @@ def byte_letters() -> dict[str, int]:
 
 
 def read_vocabulary(path: str) -> tuple[list[bytes], list[bytes]]:
-    """Pieces that start a word (their leading mark removed) and pieces that continue one, from a tokenizer file."""
+    """Pieces that start a word (their leading mark removed) and pieces that continue one, from a tokenizer file.
+
+    The mark alone is an empty piece that starts a word.
+    """
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     special = {t["content"] for t in spec.get("added_tokens", [])}
@@ -39,7 +42,7 @@ def read_vocabulary(path: str) -> tuple[list[bytes], list[bytes]]:
     first, rest = [], []
     for piece in spec["model"]["vocab"]:
         if piece not in special:
-            starts = piece.startswith(WORD_START) and len(piece) > 1
+            starts = piece.startswith(WORD_START)
             (first if starts else rest).append(bytes(letters[c] for c in piece[starts:]))
     return first, rest
 
@@ -48,8 +51,9 @@ class PieceCounter(dict):
     """Counts the word pieces of a word: ``counter[word]``, -1 for a word that the vocabulary cannot spell.
 
     A node is a dict of edges by byte. ``links[node]`` holds (pieces completed, next node) for leaving the node
-    where it has no fitting edge; next is None where no piece ends. Words looked up before are remembered, up to
-    ``MAX_CACHED_WORDS``; then the memory starts anew.
+    where it has no fitting edge; next is None where no piece ends. An empty first piece is cut where no longer one
+    fits, and continuing pieces follow it. Words looked up before are remembered, up to ``MAX_CACHED_WORDS``; then the
+    memory starts anew.
     """
 
     def __init__(self, first: list[bytes], rest: list[bytes]):
@@ -57,6 +61,8 @@ class PieceCounter(dict):
         self.edges: list[dict[int, int]] = [{}, {}]
         ends = {self._add(root, piece) for root, pieces in ((0, first), (1, rest)) for piece in pieces if piece}
         self.links: list[tuple[int, int | None]] = [(0, None)] * len(self.edges)
+        if b"" in first:
+            self.links[0] = (1, 1)
         layer = [0, 1]
         while layer:
             following = []

@@ -115,6 +115,20 @@ def test_piece_counts_are_those_of_greedy_cutting():
             assert counter[word] == pieces
 
 
+def test_words_of_any_script_are_cut_into_pieces(tmp_path):
+    letters = {b: c for c, b in token_counts.byte_letters().items()}
+    spelt = lambda word: "".join(letters[b] for b in word.encode())
+    pieces = [*letters.values(), "Ġth", "Ġ" + spelt("п"), spelt("ст"), spelt("中文"), spelt("ไทย")]
+    path = tmp_path / "vocabulary.json"
+    path.write_text(json.dumps({"model": {"vocab": {p: i for i, p in enumerate(pieces)}}}), encoding="utf-8")
+    counter = token_counts.PieceCounter(*token_counts.read_vocabulary(str(path)))
+    for word in ("the", "стол", "рост", "中文字", "䀀中文", "ภาษาไทย", "한국어", "t", "ст"):
+        left, count = "Ġ" + spelt(word), 0
+        while left:
+            left, count = left[max(len(p) for p in pieces if left.startswith(p)):], count + 1
+        assert counter[word.encode()] == count
+
+
 def test_nearest_is_exact_with_factor_one_and_finds_most_otherwise(spark):
     random_ = np.random.default_rng(2)
     vectors = random_.normal(size=(900, 16))

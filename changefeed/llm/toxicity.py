@@ -76,11 +76,12 @@ def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"toxic": [texts[0]], "clean": [texts[1]], "counts": [counts.tobytes()]})
 
 
-def _fit(hits: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit(hits: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, shares: np.ndarray,
+         ratios: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on the ratios of each text's buckets, by full-batch Adam with an L2 penalty.
 
     ``hits`` lists the buckets of all texts end to end. They are gone through in blocks, so that the driver needs
-    little more memory than the list itself.
+    little more memory than the list itself. ``shares`` is each text's part in the loss.
     """
     ends = np.append(0, np.cumsum(lengths))
     edges = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], BLOCK_HITS)), len(lengths)))
@@ -92,7 +93,7 @@ def _fit(hits: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, ratios: np.nd
             col, logit, full = hits[ends[i]:ends[j]], np.full(j - i, params[-1]), lengths[i:j] > 0
             if len(col):
                 logit[full] += np.add.reduceat(weights[col], ends[i:j][full] - ends[i])
-            error = (1 / (1 + np.exp(-logit)) - toxic[i:j]) / len(toxic)
+            error = (1 / (1 + np.exp(-logit)) - toxic[i:j]) * shares[i:j]
             slope[:-1] += np.bincount(col, np.repeat(error, lengths[i:j]), len(ratios))
             slope[-1] += error.sum()
         slope[:-1] = slope[:-1] * ratios + SHRINKAGE * params[:-1] / len(toxic)
@@ -102,24 +103,29 @@ def _fit(hits: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, ratios: np.nd
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_SAMPLE_PER_CLASS) -> DataFrame:
-    """``(text, toxic)`` of at most ``max_per_class`` labelled documents of each class, chosen by a hash of the id.
+    """``(text, toxic, weight)`` of at most ``max_per_class`` labelled documents of each class, chosen by a hash of the id.
 
-    Labels other than 0 and 1 and labels without a document are left out.
+    ``weight`` is the number of labels that a text stands for, so that the classes keep their balance however large
+    they are. Labels other than 0 and 1 and labels without a document are left out.
     """
-    picked = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
-              .select(F.col("doc_id").alias("label_id"), F.lit(label).alias("toxic")) for label in (0, 1)]
-    picked = F.broadcast(picked[0].union(picked[1]))
-    return docs.join(picked, docs["doc_id"] == picked["label_id"]).select("text", "toxic")
+    def pick(label: int) -> DataFrame:
+        own = labels.where(F.col("toxic") == label)
+        weight = own.agg(F.greatest(F.count("*") / max_per_class, F.lit(1.0)).alias("weight"))
+        return own.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class).crossJoin(F.broadcast(weight)).select(
+            F.col("doc_id").alias("label_id"), F.lit(label).alias("toxic"), "weight")
+
+    picked = F.broadcast(pick(0).union(pick(1)))
+    return docs.join(picked, docs["doc_id"] == picked["label_id"]).select("text", "toxic", "weight")
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Train on ``(text, toxic)``, a bounded sample.
+    """Train on ``(text, toxic)``, a bounded sample, in which a column ``weight`` may say how much each text counts.
 
     Counts are summed per task. Without both classes the model knows no n-gram, and scores the share of toxic texts
     (one half for an empty sample).
     """
     ship_package(sample.sparkSession)
-    spread = sample.repartition(SAMPLE_TASKS)
+    spread = (sample if "weight" in sample.columns else sample.withColumn("weight", F.lit(1.0))).repartition(SAMPLE_TASKS)
     counts, texts = np.zeros((2, 1 << BUCKET_BITS)), np.zeros(2)
     for part in spread.mapInArrow(_sum_counts, "toxic long, clean long, counts binary").toLocalIterator():
         counts += np.frombuffer(part["counts"], np.int32).reshape(2, -1)
@@ -136,13 +142,14 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
         finder = HitFinder(buckets)
         for batch in batches:
             hits = [finder(text).astype(np.int32).tobytes() for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"], "hits": pa.array(hits, pa.binary())})
+            yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"], "weight": batch["weight"],
+                                              "hits": pa.array(hits, pa.binary())})
 
-    found = spread.mapInArrow(find_hits, "toxic int, hits binary").toArrow()
-    toxic, lengths = found["toxic"].to_numpy(), pc.binary_length(found["hits"]).to_numpy() // 4
+    found = spread.mapInArrow(find_hits, "toxic int, weight double, hits binary").toArrow()
+    toxic, weight, lengths = found["toxic"].to_numpy(), found["weight"].to_numpy(), pc.binary_length(found["hits"]).to_numpy() // 4
     hits = np.frombuffer(b"".join(h.as_py() for h in found["hits"]), np.int32)
     del found
-    weights, bias = _fit(hits, lengths, toxic, ratios)
+    weights, bias = _fit(hits, lengths, toxic, weight / weight.sum(), ratios)
     return ToxicityModel(buckets, weights, bias)
 
 

@@ -173,6 +173,19 @@ def test_toxicity_learns_fragments_of_words(spark):
     assert not len(toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int")).buckets)
 
 
+def test_toxicity_scores_do_not_follow_the_size_of_the_sample(spark):
+    r = random.Random(6)
+    words = [["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(40)] for _ in range(2)]
+    text = lambda toxic: " ".join(r.choice(words[r.random() < (0.6 if toxic else 0.4)]) for _ in range(12))
+    rows = [(i, text(i % 10 == 0), int(i % 10 == 0)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").cache()
+    models = [toxicity.fit_toxicity(toxicity.labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), n))
+              for n in (600, 6000)]
+    means = [docs.select(toxicity.toxicity_score(docs["text"], m, spark).alias("s")).agg({"s": "avg"}).first()[0]
+             for m in models]
+    assert means == pytest.approx([0.1, 0.1], abs=0.03)
+
+
 def test_secrets_are_found_confirmed_and_redacted(spark):
     token = ".".join(base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
                      for x in ({"alg": "HS256"}, {"sub": "made up"})) + ".c2lnbmF0dXJl"

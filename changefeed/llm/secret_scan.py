@@ -27,9 +27,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS, MIN_DECODED = 6, 20, 16
 
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-BASE64 = re.compile(r"[A-Za-z0-9+/](?:[A-Za-z0-9+/]|\r?\n(?=[A-Za-z0-9+/])){30,}={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/](?:[A-Za-z0-9+/]|\r?\n[ \t]*(?=[A-Za-z0-9+/])){30,}={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+={0,2}")
 LONG_HEX = re.compile(r"[0-9A-Fa-f]{32,}")
 SSH_KINDS = (b"ssh-", b"ecdsa-", b"sk-", b"openssh-key-v1")
+SSH_FILE = b"openssh-key-v1\x00"
+# How base64 writes the first bytes of a DER sequence, of a short length, and of a private key file.
+KEY_STARTS = ("M", "AAAA", "b3BlbnNzaC1r")
 
 # In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "signed_token", "der_key", "ssh_key")
@@ -67,7 +71,7 @@ def is_der_key(data: bytes) -> bool:
 
 def is_ssh_key(data: bytes) -> bool:
     """Length-prefixed fields that fill the data, the first naming a key type; or a private key file's header."""
-    if data.startswith(b"openssh-key-v1\x00"):
+    if data.startswith(SSH_FILE):
         return True
     at, fields = 0, 0
     while at + 4 <= len(data):
@@ -103,6 +107,58 @@ def decoded(candidate: str, from_hex: bool) -> bytes:
         return b""
 
 
+def bytes_at(code: str, start: int, at: int, n: int) -> bytes:
+    """``n`` bytes, from byte ``at`` on, of what base64 text stands for from ``start`` on; fewer at its end."""
+    return decoded(code[start + at // 3 * 4:start + -(-(at + n) // 3) * 4], False)[at % 3:][:n]
+
+
+def key_ends(code: str, start: int, line_ends: dict[int, int]) -> Iterator[int]:
+    """Ends of lines at which a key that begins at ``start`` may end, by the lengths that it states."""
+    chars = lambda n_bytes: start + -(-n_bytes * 4 // 3)
+    head = bytes_at(code, start, 0, 15)
+    if head[:1] == b"\x30":
+        length, at = der_length(head, 0)
+        if length >= 0 and chars(at + length) in line_ends:
+            yield chars(at + length)
+    elif head == SSH_FILE:
+        at = 15
+        for field in range(6):  # cipher, key derivation, its options, number of keys, public key, private keys
+            at += 4 + (int.from_bytes(bytes_at(code, start, at, 4), "big") if field != 3 else 0)
+        yield chars(at) if chars(at) in line_ends else len(code)
+    elif bytes_at(code, start, 4, 14).startswith(SSH_KINDS):
+        at, end = 0, None
+        while len(header := bytes_at(code, start, at, 4)) == 4:
+            if end == chars(at) and bytes_at(code, start, at + 4, 14).startswith(SSH_KINDS):
+                break
+            at += 4 + int.from_bytes(header, "big")
+            end = chars(at) if chars(at) in line_ends else end
+        if end:
+            yield end
+
+
+def encoded_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, kind)`` of keys in a stretch of base64 lines: the whole of it, or runs of whole lines."""
+    if kind := key_kind(decoded(text[start:end], False)):
+        yield start, end, kind
+        return
+    lines = [m.span() for m in BASE64_LINE.finditer(text, start, end)]
+    code = "".join(text[i:j] for i, j in lines)
+    begins = [0]
+    for i, j in lines:
+        begins.append(begins[-1] + j - i)
+    begins[-1] = len(code.rstrip("="))
+    line_ends = {at: k for k, at in enumerate(begins) if k}
+    k = 0
+    while k < len(lines):
+        following = k + 1
+        for stop in key_ends(code, begins[k], line_ends) if code.startswith(KEY_STARTS, begins[k]) else ():
+            last = line_ends.get(stop, len(lines))
+            if kind := key_kind(decoded(code[begins[k]:stop if last < len(lines) else None], False)):
+                yield lines[k][0], lines[last - 1][1], kind
+                following = last
+        k = following
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of assigned secrets, access keys and hex strings, leftmost and non-overlapping per kind."""
     found = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= MIN_ASSIGNED]
@@ -114,10 +170,11 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of encoded keys and signed tokens that parse as such."""
     found = [(*m.span(), "signed_token") for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    for pattern, from_hex in ((BASE64, False), (LONG_HEX, True)):
-        for m in pattern.finditer(text):
-            if kind := key_kind(decoded(m[0], from_hex)):
-                found.append((*m.span(), kind))
+    for m in BASE64.finditer(text):
+        found += encoded_keys(text, *m.span())
+    for m in LONG_HEX.finditer(text):
+        if kind := key_kind(decoded(m[0], True)):
+            found.append((*m.span(), kind))
     return found
 
 

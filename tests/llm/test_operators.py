@@ -200,6 +200,21 @@ def test_secrets_are_found_confirmed_and_redacted(spark):
     assert {"password: abc", None, "", f"see {secret_scan.MARK} here", f"é {secret_scan.MARK}"} <= clean
 
 
+def test_encoded_keys_are_found_beside_other_lines():
+    # Made-up keys: the right structure around counted bytes.
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    ssh = base64.b64encode(field(b"ssh-rsa") + field(b"\1\0\1") + field(bytes(range(100, 220)))).decode().rstrip("=")
+    der = base64.b64encode(bytes([0x30, 0x81, 126, 2, 1, 0, 4, 121, *range(121)])).decode().rstrip("=")
+    lines = [der[i:i + 64] for i in range(0, len(der), 64)]
+    found = lambda text: [(text[s:e], kind) for s, e, kind in secret_scan.confirmed_spans(text)]
+    assert found(f"ssh-rsa {ssh}\nssh-rsa {ssh}\nend") == [(ssh, "ssh_key")] * 2
+    body = "\n".join(lines)
+    assert found(f"Public key\n{body}\nThanks for reading") == [(body, "der_key")]
+    body = "\n    ".join(lines)
+    assert found(f"key: |\n    {body}\n    next: value") == [(body, "der_key")]
+    assert found("some\nplain\nwords\n" * 20) == []
+
+
 def test_source_targets_and_sample(spark):
     assert mixing.source_targets({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}) == pytest.approx(
         {"a": 30, "b": 120, "c": 60})

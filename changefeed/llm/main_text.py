@@ -43,6 +43,8 @@ MARKERS = frozenset(
     "notification outbrain overlay pager pagination paywall popup privacy promo promoted promotion recommended related "
     "replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription taboola "
     "toolbar topbar widget widgets".split())
+# Elements of an article whose id or class often repeats their heading.
+HEADED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 LAYOUT_WORDS = frozenset("has with without no main content".split())
 
 
@@ -55,8 +57,8 @@ class Line:
     in_body: bool
 
 
-def is_side_matter(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether an element is dropped with all it holds, judged by its name and its class, id, role and visibility."""
+def is_side_matter(tag: str, attrs: list[tuple[str, str | None]], labels: tuple[str, ...] = ("class", "id", "role")) -> bool:
+    """Whether an element is dropped with all it holds, judged by its name, its visibility and the given ``labels``."""
     if tag in DROPPED:
         return True
     for name, value in attrs:
@@ -64,7 +66,7 @@ def is_side_matter(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value or "", re.IGNORECASE):
             return True
-        if name in ("class", "id", "role") and tag not in ("html", "body", "main"):
+        if name in labels and tag not in ("html", "body", "main"):
             for label in (value or "").split():
                 words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)}
                 if words & MARKERS and not words & LAYOUT_WORDS:
@@ -79,6 +81,9 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line | None] = []
         self.open: list[tuple[str, bool]] = []
+        # Per open section that only its id or class marks: its depth, first line, and the counts where it began.
+        self.doubtful: list[tuple[int, int, int, int, int]] = []
+        self.chars = self.linked = self.forms = 0
         self.dropped = self.bodies = self.links = 0
         self.parts: list[str] = []
         self.link_chars = 0
@@ -93,6 +98,8 @@ class LineReader(HTMLParser):
     def close_to(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all that is open inside it."""
         while True:
+            if self.doubtful and self.doubtful[-1][0] == len(self.open):
+                self.judge_section()
             name, dropped = self.open.pop()
             self.dropped -= dropped
             self.links -= name == "a"
@@ -102,6 +109,13 @@ class LineReader(HTMLParser):
             if name == tag:
                 return
 
+    def judge_section(self) -> None:
+        """Drop the section after all if it holds a form or if half of its text is links."""
+        _, first, chars, linked, forms = self.doubtful.pop()
+        if self.forms > forms or 2 * (self.linked - linked) > self.chars - chars:
+            self.end_line()
+            self.lines[first:] = [None for line in self.lines[first:] if line is None]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
@@ -111,8 +125,13 @@ class LineReader(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
+        self.forms += tag == "form"
         dropped = is_side_matter(tag, attrs)
+        doubtful = dropped and self.bodies and not self.dropped and tag in HEADED and not is_side_matter(tag, attrs, ("role",))
+        dropped = dropped and not doubtful
         self.open.append((tag, dropped))
+        if doubtful and tag == "section":
+            self.doubtful.append((len(self.open), len(self.lines), self.chars, self.linked, self.forms))
         self.dropped += dropped
         self.links += tag == "a"
         if tag in BODIES and not dropped:
@@ -131,6 +150,8 @@ class LineReader(HTMLParser):
         if not self.dropped:
             self.parts.append(data)
             self.link_chars += len(data) if self.links else 0
+            self.chars += len(data.strip())
+            self.linked += len(data.strip()) if self.links else 0
 
 
 def read_lines(html: str) -> list[Line | None]:

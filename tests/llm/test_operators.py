@@ -161,6 +161,18 @@ def test_main_text_leaves_out_side_matter():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_sections_named_after_their_heading_stay():
+    text = "A paragraph of the article that is long enough to count as the body of the page, by any measure."
+    names = ("discussion", "related-work", "search-algorithms")
+    sections = "".join(f'<section id="{n}"><h2 id="{n}">{n}</h2><p>{text}</p></section>' for n in names)
+    side = ('<section class="related"><p><a href="/a">Another article</a></p><p><a href="/b">One more</a></p></section>'
+            '<section id="comments"><p>First!</p><form><textarea></textarea></form></section>'
+            '<section role="search"><p>Find</p></section>')
+    page = f'<article><p>{text}</p>{sections}<h2 id="privacy">Privacy</h2><p>{text}</p>{side}<p>End.</p></article>'
+    expected = [text, *(x for n in names for x in (n, text)), "Privacy", text, "End."]
+    assert main_text.main_text(page) == "\n\n".join(expected)
+
+
 def test_toxicity_learns_fragments_of_words(spark):
     r = random.Random(5)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))

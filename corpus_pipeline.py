@@ -23,11 +23,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    id_name = free_name(docs, "copy_id")
-    return docs.join(copies.toDF(id_name), docs["doc_id"] == F.col(id_name), "left_anti")
+    """Keep one document, the one with the smallest id, of each group of near duplicates.
+
+    Rows are told apart by id and text together: of rows that repeat both, one is kept, and rows that repeat an id
+    with another text are judged by their own text. Rows without an id are kept.
+    """
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    rows = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("doc_id").alias("own_id"), F.count("*").alias("n"))
+    groups = near_duplicates.near_duplicate_groups(keyed, key).select(F.col("doc_id").alias(key), "component_id").distinct()
+    kept = groups.join(rows, key).groupBy("component_id").agg(F.min(F.struct("own_id", key, "n")).alias("best")).select("best.*")
+    kept = stored(kept.select(key, "n"), "kept-rows")
+    repeated = keyed.join(kept.where("n > 1"), key, "left_semi").dropDuplicates([key])
+    return (keyed.where(F.col(key).isNull()).union(keyed.join(kept.where("n = 1"), key, "left_semi").select(keyed.columns))
+            .union(repeated.select(keyed.columns)).drop(key))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

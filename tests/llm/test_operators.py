@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from changefeed.llm import (components, decontaminate, licenses, main_text, mixing, near_duplicates, nearest, repeats,
                             secret_scan, token_counts, toxicity)
 
@@ -251,6 +252,13 @@ def test_whole_license_texts_match_by_canonical_digest(spark):
     assert {r.doc_id: r.license_id for r in found} == {1: "L", 2: None, 3: None}
 
 
+def test_repeated_rows_are_near_duplicates_of_their_own_text(spark):
+    prose = lambda name: " ".join(f"{name}{i}" for i in range(50))
+    rows = [(1, prose("a")), (1, prose("a")), (2, prose("b")), (3, prose("c")), (3, prose("b")), (4, prose("c")), (None, "x")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[6]], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20, 60)] + [(1, i) for i in range(100, 150)] + [(5, 5), (None, 3), (149, 1)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()

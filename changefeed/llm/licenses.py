@@ -1,6 +1,6 @@
 """License scans by canonical digest: which documents are, as a whole, the text of a known license.
 
-A text is brought to canonical form (no copyright lines, lower case, no punctuation, one spelling for equivalent
+A text is brought to canonical form (no copyright notices, lower case, no punctuation, one spelling for equivalent
 words), digested, and joined to the digests of known licenses.
 """
 
@@ -14,10 +14,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.llm.license_digests import LICENSE_DIGESTS
+from changefeed.llm.license_digests import LICENSE_DIGESTS, LINE_DIGESTS
 from changefeed.session import ship_package
 from changefeed.sources.tables import read_table
 
+# A copyright mark with a year, a placeholder or a second mark, or with a name at the start of a paragraph, up to the words that open a license or a blank line.
+# It does not depend on where lines wrap.
+NOTICE = re.compile(
+    r"(?:(?:\A|\n[ \t\r]*\n)\W*copyright\s+(?!licen|holder|owner|notice|law|interest|act\b|and\b|or\b|in\b|is\b)(?=\w)"
+    r"|(?:\bcopyright\b|\bcopr\.|\(c\)|©)[\s:,]*(?:(?:\(c\)|©|\bcopyright\b)[\s:,]*|(?=[^\w\s]?\d{4}\b|[<\[{])))"
+    r"(?:(?!\n[ \t\r]*\n|\b(?:permission|redistribution|everyone|licensed|this|you may)\s"
+    r"|\bthe\s+(?:licen[cs]e|software|program|above|following)\b).)*", re.IGNORECASE | re.DOTALL)
+RESERVED = re.compile(r"\ball\s+rights\s+reserved\b", re.IGNORECASE)
+# Lines left out of the texts behind LINE_DIGESTS.
 COPYRIGHT_LINE = re.compile(r"^\W*(?:copyright\b|copr\.|\(c\)|©)(?:\W|\d|.*\b\d{4}\b|.*all rights reserved).*$"
                             r"|^\W*all rights reserved\W*$", re.IGNORECASE | re.MULTILINE)
 WORD = re.compile(r"\w+")
@@ -36,17 +45,44 @@ SAME_WORD = {
     "signalling": "signaling", "utilisation": "utilization", "whilst": "while", "wilful": "wilfull",
 }
 
+# BSD licenses name their holder in the text, and number their conditions or not.
+BSD_GRANT = "redistribution and use in source and binary forms"
+BSD_HOLDERS = [(re.compile(pattern), spelling) for pattern, spelling in (
+    (r"\b[1-4] (?=redistributions |neither |the names? |all advertising )", ""),
+    (r"\b(?:neither )?the names? of (?:\w+ ){1,20}?(?:nor|or) the names? of (?:\w+ ){1,12}?(?=may be used)",
+     "neither the name of the holder nor the names of its contributors "),
+    (r"\bsoftware is provided by (?:\w+ ){1,20}?as is\b", "software is provided by the holder as is"),
+    (r"\bin no event shall (?:\w+ ){1,20}?be liable\b", "in no event shall the holder be liable"),
+)]
+
+
+def spelled(text: str) -> str:
+    """The words of a text in one spelling, joined by one space."""
+    return " ".join([SAME_WORD.get(w, w) for w in WORD.findall(text.lower())])
+
 
 def canonical(text: str) -> str:
     """The words of a text that identify a license, joined by one space."""
-    words = WORD.findall(COPYRIGHT_LINE.sub("", text).lower())
-    return " ".join([SAME_WORD.get(w, w) for w in words])
+    form = spelled(RESERVED.sub(" ", NOTICE.sub(" ", text)))
+    if BSD_GRANT in form:
+        for pattern, spelling in BSD_HOLDERS:
+            form = pattern.sub(spelling, form)
+    return form
+
+
+def hashed(form: str) -> str:
+    return hashlib.sha256(form.encode("utf-8", "replace")).hexdigest()
 
 
 def digest(text: str | None) -> str | None:
-    """Hex SHA-256 of the canonical form; null for a text without words."""
+    """Hex SHA-256 of the canonical form; null for a text without words.
+
+    A text in ``LINE_DIGESTS`` has the digest that stands there, of its words without copyright lines.
+    """
     form = canonical(text) if text else ""
-    return hashlib.sha256(form.encode("utf-8", "replace")).hexdigest() if form else None
+    if form and (by_line := hashed(spelled(COPYRIGHT_LINE.sub("", text)))) in LINE_DIGESTS:
+        return by_line
+    return hashed(form) if form else None
 
 
 def canonical_digest(text: Column, spark: SparkSession) -> Column:
@@ -63,7 +99,7 @@ def canonical_digest(text: Column, spark: SparkSession) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``(digest, license_id)`` of the licenses that this library knows."""
-    return spark.createDataFrame(list(LICENSE_DIGESTS.items()), "digest string, license_id string")
+    return spark.createDataFrame(list((LICENSE_DIGESTS | LINE_DIGESTS).items()), "digest string, license_id string")
 
 
 def license_texts(texts: DataFrame, license_id: str = "license_id", text: str = "text") -> DataFrame:

@@ -6,7 +6,9 @@ import base64
 import json
 import random
 import re
+import textwrap
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -252,6 +254,19 @@ def test_whole_license_texts_match_by_canonical_digest(spark):
     assert {r.doc_id: r.license_id for r in found} == {1: "L", 2: None, 3: None}
 
 
+def test_known_licenses_match_in_every_line_width():
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("no license texts on this machine")
+    for name, license_id in {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+                             "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0", "GFDL-1.3": "GFDL-1.3-only"}.items():
+        paragraphs = re.split(r"\n\s*\n", (folder / name).read_text())
+        for width in (40, 60, 79, 10**6):
+            text = "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False)
+                               for p in paragraphs)
+            assert licenses.LICENSE_DIGESTS.get(licenses.digest(text)) == license_id, (name, width)
+
+
 def test_repeated_rows_are_near_duplicates_of_their_own_text(spark):
     prose = lambda name: " ".join(f"{name}{i}" for i in range(50))
     rows = [(1, prose("a")), (1, prose("a")), (2, prose("b")), (3, prose("c")), (3, prose("b")), (4, prose("c")), (None, "x")]

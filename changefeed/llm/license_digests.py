@@ -10,6 +10,19 @@ LICENSE_DIGESTS = {
     "e7c5260ee7e187aa32deaf9fe84733b5dbe1dd1f3c36f232c49799c716b73570": "Apache-2.0",
     "f70a2718f78121f2da77cd6afbffffbd668d7c1fd36c85a3ef121e83cb5f48fe": "Apache-2.0",
     "08f1dc258c8f9e175155356aa1dd0dead8cfdec586bc1bb4c8b1452699a91702": "Artistic-1.0-Perl",
+    "0f620179c12e01407eec6b732efccf61370f4e0d9d76dc35cbd7e8b446a976bb": "BSD-2-Clause",
+    "19b6ca435909787c8a8e4780a371f6948bd35fa59233e56c219b84fd2da43e91": "BSD-2-Clause",
+    "560c8d22b937f7f0cfaf09db1ed149078df7a31f79d98ffcbed1c44136a0a01e": "BSD-2-Clause",
+    "5c176d7d235de8d6e4247af6382b33c2c620fa1f81255b4c59cbadfd094b5c8e": "BSD-2-Clause",
+    "6e4b41ef83676398278c1d8b470269fa29740f5b87af72a01c7f1617be67a798": "BSD-2-Clause",
+    "af5280fe5290abff6c81496b2430fa3ae4506a40df2cd4b45e8d5729e5615ac1": "BSD-2-Clause",
+    "55e97f65dc6ccfa216d61d500854e4c1d1908f204b2506fad81e1bc52a7ce8a4": "BSD-3-Clause",
+    "56019f5f5c0d604e8bf4a9a27846d8e414fce4864a7b43ac848ee4452b97957f": "BSD-3-Clause",
+    "5ef744439bbfd1b6898258e3af95724cae282da6267a15f365bb38a46b7cc053": "BSD-3-Clause",
+    "74ea59c7493ec7c075dd0057e42b0f7747912955b49947b741d19bfe2db400cd": "BSD-3-Clause",
+    "b825864bb476bbd3a60c6c8bf1c5bdcbffaff9f3db8bb2cb42ad8dbd2dab395a": "BSD-3-Clause",
+    "cda6be28edb0d4f65dd1eabad98af9d3b4e0ca8da39c73edb50c0cb4319cfa50": "BSD-3-Clause",
+    "5fcf89bde8c0c2deb999f4cc626e1aebf90e80fdc5cd334dae008152ef4a1ded": "BSL-1.0",
     "de4b88a2c819a4661af54f735069ed878216da8b4992b919b84afa18cfc0e54c": "CC0-1.0",
     "f416312175fb5ff91a3e261e92c7c7bbb67fac12942bd339a60c8f95d1c6c974": "GFDL-1.2-only",
     "19cac36ea8529518168d682c289ece709d150829da6677b208325faa1b8904d6": "GFDL-1.3-only",
@@ -32,6 +45,9 @@ LICENSE_DIGESTS = {
     "b23543d4a11ffce610d61d88cfdf9fbc43735587d253115c11639bd03b63dea3": "MIT",
     "a94c005c0a2b531052f4a2e8d297bb993dc070bc91f0b581c0943f4ce50e6770": "MPL-1.1",
     "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a": "MPL-2.0",
+    "7a4d92cdb11d254973a073803be1148a5402f1b2ca67808cdb3ef78b596102cd": "Unlicense",
+    "1b8c5cd52eceb19ab0bc3cb40be110b1c0e7fa2671a3fe5866e59dd1502e69c7": "Zlib",
+    "99618428d879198d4ae824db7ad07a9d0f9214f15429de52839cbe667713f21a": "Zlib",
 }
 
 # Digests of the words without the lines that start with a copyright mark.

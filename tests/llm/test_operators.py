@@ -267,6 +267,31 @@ def test_known_licenses_match_in_every_line_width():
             assert licenses.LICENSE_DIGESTS.get(licenses.digest(text)) == license_id, (name, width)
 
 
+def test_bsd_licenses_match_whoever_holds_them():
+    text = """Copyright (c) 2020, {0}
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+{1} Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+{1} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{2}
+THIS SOFTWARE IS PROVIDED BY {0} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {0} BE
+LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    names = ("Neither the name of {0} nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission.")
+    for holder, mark in (("Example Works", "*"), ("the copyright holders and contributors", "1.")):
+        for third, license_id in (("", "BSD-2-Clause"), (f"{mark} {names.format(holder)}", "BSD-3-Clause")):
+            assert licenses.LICENSE_DIGESTS.get(licenses.digest(text.format(holder, mark, third))) == license_id
+
+
 def test_repeated_rows_are_near_duplicates_of_their_own_text(spark):
     prose = lambda name: " ".join(f"{name}{i}" for i in range(50))
     rows = [(1, prose("a")), (1, prose("a")), (2, prose("b")), (3, prose("c")), (3, prose("b")), (4, prose("c")), (None, "x")]

@@ -2,7 +2,8 @@
 
 Only the longest windows are counted: each word with the next four of its piece, padded where the piece ends. A phrase
 occurs wherever a window starts with it, so Spark's ROLLUP over the words of the windows gives the counts of all
-shorter phrases at once. Before that, windows are cut where what they start with has become too rare to matter.
+shorter phrases at once. Windows also end where a pair of words is too rare for any phrase that holds it; a first pass
+marks the pairs that may be frequent in a bitmap of fixed size. Pairs that share a bit cost time, never results.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ TOP = 2000
 UNKNOWN_LANG = "und"
 CHUNK_BYTES = 2_000_000
 BLOCK_WINDOWS = 200_000
+KEY_BITS = 40
+FILTER_BITS = 28
 
 PIECE_END = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 BETWEEN_WORDS = PIECE_END | np.isin(np.arange(256), [*b" \t"])
@@ -40,72 +43,103 @@ def _cut_out(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.StringA
     return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data[taken]))
 
 
-def text_windows(texts: list[str], langs: np.ndarray) -> Iterator[tuple]:
-    """Different windows of some texts as columns: language code, first word, second word, the rest, occurrences."""
+def tidy_words(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """The words of some texts with one space after each, and per word its text, its hash and the end of its piece."""
     data = np.frombuffer("\n".join([*texts, ""]).encode("utf-8", "replace").lower(), np.uint8)
     between = BETWEEN_WORDS[data]
     ends = np.flatnonzero(between[1:] & ~between[:-1]) + 1
-    if not len(ends):
-        return
-    # Words with one space after each, wherever they stood.
     keep = ~between
     keep[ends] = True
     tidy = np.where(between, 0x20, data)[keep].astype(np.uint8)
-    edge = np.concatenate([[0], np.flatnonzero(tidy == 0x20) + 1])
-    n = len(ends)
     piece = np.cumsum(PIECE_END[data])[ends - 1]
-    stop = np.searchsorted(piece, piece, side="right")
-    starts_of_texts = np.cumsum([0] + [len(t.encode("utf-8", "replace")) + 1 for t in texts])
-    lang = langs[np.searchsorted(starts_of_texts, ends, side="right") - 1]
+    starts = np.cumsum([0] + [len(t.encode("utf-8", "replace")) + 1 for t in texts])
+    return (tidy, np.searchsorted(starts, ends, side="right") - 1, word_hashes(tidy.tobytes()),
+            np.searchsorted(piece, piece, side="right"))
+
+
+def word_and_pair_keys(words: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words and of the pairs that they form with the next word; -1 where the piece ends."""
+    after = np.append(words[1:], np.uint64(0))
+    pairs = (mixed(words * np.uint64(3) + after) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+    return (words >> np.uint64(64 - KEY_BITS)).astype(np.int64), np.where(np.arange(1, len(words) + 1) < stop, pairs, -1)
+
+
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[str]]]:
+    """A batch's texts in runs of about ``CHUNK_BYTES``, each text whole."""
+    texts = [x or "" for x in batch["text"].to_pylist()]
+    chunk = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+    for part in np.unique(chunk):
+        rows = slice(*np.searchsorted(chunk, [part, part + 1]))
+        yield rows, texts[rows]
+
+
+def frequent_pairs(docs: DataFrame, text: str, min_count: int) -> np.ndarray:
+    """A bitmap over the keys of words and pairs, set for all that occur ``min_count`` times in any languages."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in _chunks(batch):
+                _, _, words, stop = tidy_words(texts)
+                found, n = np.unique(np.concatenate(word_and_pair_keys(words, stop)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
 
-    words = np.concatenate([word_hashes(tidy.tobytes()), np.zeros(LONGEST, np.uint64)])
-    at = np.arange(n)
-    window = lang.astype(np.uint64)
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(keys, "key long, n long").repartition("key")
+    bit = F.col("key") % (1 << FILTER_BITS)
+    often = counted.groupBy("key").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) & (F.col("key") >= 0))
+    blocks = often.groupBy(F.shiftright(bit, 15).alias("block")).agg(F.bitmap_construct_agg(bit % (1 << 15)).alias("bits"))
+    bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+    for row in blocks.toLocalIterator():
+        bitmap[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys % (1 << FILTER_BITS)
+    return (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool) & (keys >= 0)
+
+
+def text_windows(texts: list[str], langs: np.ndarray, bitmap: np.ndarray) -> Iterator[tuple]:
+    """Different windows of some texts as columns: language code, up to five words, occurrences.
+
+    A rare word gives an empty window, which counts as a word of its language only.
+    """
+    tidy, text, words, stop = tidy_words(texts)
+    n = len(words)
+    edge = np.concatenate([[0], np.flatnonzero(tidy == 0x20) + 1])
+    word_keys, pair_keys = word_and_pair_keys(words, stop)
+    goes_on = np.append(_marked(bitmap, pair_keys), np.zeros(LONGEST, bool))
+    reach = _marked(bitmap, word_keys)
+    length, window, words = reach.astype(np.int64), langs[text].astype(np.uint64), np.append(words, np.zeros(LONGEST, np.uint64))
     for k in range(LONGEST):
-        window = mixed(window * np.uint64(3) + np.where(at + k < stop, words[k:k + n], 0).astype(np.uint64))
+        window = mixed(window * np.uint64(3) + np.where(reach, words[k:k + n], 0).astype(np.uint64))
+        reach = reach & goes_on[k:k + n]
+        length += reach & (k + 1 < LONGEST)
     _, first, count = np.unique(window, return_index=True, return_counts=True)
-    # Windows that start alike lie side by side, which compresses well.
-    half = np.uint64(32)
-    order = np.argsort((words[first] >> half << half) | (words[first + 1] >> half))
-    for i in range(0, len(order), BLOCK_WINDOWS):
-        f, c = first[order[i:i + BLOCK_WINDOWS]], count[order[i:i + BLOCK_WINDOWS]]
-        bounds = [edge[np.minimum(f + k, stop[f])] for k in (0, 1, 2, LONGEST)]
-        yield lang[f], *(_cut_out(tidy, a, b) for a, b in zip(bounds, bounds[1:], strict=False)), c
+    for i in range(0, len(first), BLOCK_WINDOWS):
+        f = first[i:i + BLOCK_WINDOWS]
+        bounds = [edge[f + np.minimum(k, length[f])] for k in range(LONGEST + 1)]
+        yield langs[text[f]], *(_cut_out(tidy, a, b) for a, b in zip(bounds, bounds[1:], strict=False)), count[i:i + BLOCK_WINDOWS]
 
 
-def longest_windows(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """``(lang, w1, w2, rest, n)``: the windows of all texts, summed up within small groups of texts."""
+def longest_windows(docs: DataFrame, text: str, lang: str, min_count: int) -> DataFrame:
+    """``(lang, w1, ..., w5, n)``: the windows of all texts, summed up within small groups of texts."""
     ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, text, min_count))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch["lang"].dictionary_encode()
-            sizes = np.cumsum([len(t) for t in (x.as_py() or "" for x in batch["text"])])
-            chunk = sizes // CHUNK_BYTES
-            for part in np.unique(chunk):
-                rows = np.flatnonzero(chunk == part)
-                texts = [x or "" for x in batch["text"].slice(rows[0], len(rows)).to_pylist()]
-                for code, *strings, n in text_windows(texts, codes.indices.to_numpy()[rows]):
+            for rows, texts in _chunks(batch):
+                for code, *strings, n in text_windows(texts, codes.indices.to_numpy()[rows], shared.value):
                     yield pa.RecordBatch.from_arrays([codes.dictionary.take(pa.array(code)), *strings, pa.array(n)],
-                                                     ["lang", "w1", "w2", "rest", "n"])
+                                                     ["lang", *WORDS, "n"])
 
     return docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANG)).alias("lang"), F.col(text).alias("text")).mapInArrow(
-        windows, "lang string, w1 string, w2 string, rest string, n long")
+        windows, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
 
 
 def phrase_counts(windows: DataFrame, min_count: int) -> DataFrame:
     """``(lang, phrase, length, f)`` of phrases found often enough; length 0 has the number of words per language."""
-    rest = F.split("rest", " ")
-    words = windows.repartition("lang", "w1", "w2").select(
-        "lang", "w1", "w2", *[F.coalesce(F.get(rest, F.lit(i)), F.lit("")).alias(w) for i, w in enumerate(WORDS[2:])], "n")
-    words = words.sortWithinPartitions("lang", *WORDS[:4])
-    for k in (2, 3, 4):
-        words = words.withColumn(f"f{k}", F.sum("n").over(Window.partitionBy("lang", *WORDS[:k])))
-    # A phrase is never more frequent than what it starts with.
-    frequent = [F.lit(True), *(F.col(f"f{k}") >= min_count for k in (2, 3, 4)), F.col("f4") >= min_count]
-    cut = words.select("lang", *[F.when(often, F.col(w)).otherwise("").alias(w)
-                                 for often, w in zip(frequent, WORDS, strict=True)], "n")
-    summed = cut.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    summed = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     # The grouping id has one bit, from the right, for each word that is summed over.
     length = LONGEST - F.bit_count(F.grouping_id())
     rolled = summed.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), length.cast("int").alias("length")).where(
@@ -125,7 +159,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     lower case; phrases do not run over punctuation or line ends. Null texts have no words, a null language is ``und``.
     Repeated rows count each time.
     """
-    counts = stored(phrase_counts(longest_windows(docs, text, lang), min_count), "phrase-counts")
+    counts = stored(phrase_counts(longest_windows(docs, text, lang, min_count), min_count), "phrase-counts")
     totals = counts.where("length = 0").select("lang", F.col("f").alias("n"))
     known = counts.where("length > 0").select("lang", "phrase", "f")
     candidates = counts.where("length > 1").withColumn("words", F.split("phrase", " "))

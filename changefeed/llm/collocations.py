@@ -2,13 +2,13 @@
 
 Only the longest windows are counted: each word with the next four of its piece, padded where the piece ends. A phrase
 occurs wherever a window starts with it, so Spark's ROLLUP over the words of the windows gives the counts of all
-shorter phrases at once. Windows also end where a pair of words is too rare for any phrase that holds it; a first pass
-marks the pairs that may be frequent in a bitmap of fixed size. Pairs that share a bit cost time, never results.
+shorter phrases at once. Windows also end where two or three words are too rare for any phrase that holds them; bits
+for those that may be frequent are gathered first, in a bitmap of fixed size. Sharing a bit costs time, never results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +57,17 @@ def tidy_words(texts: list[str]) -> tuple[np.ndarray, ...]:
             np.searchsorted(piece, piece, side="right"))
 
 
-def word_and_pair_keys(words: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the words and of the pairs that they form with the next word; -1 where the piece ends."""
-    after = np.append(words[1:], np.uint64(0))
-    pairs = (mixed(words * np.uint64(3) + after) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
-    return (words >> np.uint64(64 - KEY_BITS)).astype(np.int64), np.where(np.arange(1, len(words) + 1) < stop, pairs, -1)
+def run_keys(words: np.ndarray, stop: np.ndarray, length: int) -> np.ndarray:
+    """A key of the ``length`` words from each word on; -1 where the piece ends before."""
+    run, n = words, len(words)
+    for k in range(1, length):
+        run = mixed(run * np.uint64(3) + np.append(words[k:], np.zeros(min(k, n), np.uint64)))
+    return np.where(np.arange(length, n + length) <= stop, (run >> np.uint64(64 - KEY_BITS)).astype(np.int64), -1)
+
+
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys % (1 << FILTER_BITS)
+    return (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool) & (keys >= 0)
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[str]]]:
@@ -73,13 +79,24 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[str]]]:
         yield rows, texts[rows]
 
 
-def frequent_pairs(docs: DataFrame, text: str, min_count: int) -> np.ndarray:
-    """A bitmap over the keys of words and pairs, set for all that occur ``min_count`` times in any languages."""
+def frequent_runs(docs: DataFrame, text: str, min_count: int) -> np.ndarray:
+    """A bitmap over the keys of one to three words, set for all that occur ``min_count`` times in any languages."""
+    pairs = _frequent_keys(docs, text, min_count, lambda words, stop: np.concatenate(
+        [run_keys(words, stop, length) for length in (1, 2)]))
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def triples(words: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        pair = np.append(_marked(shared.value, run_keys(words, stop, 2)), False)
+        return run_keys(words, stop, 3)[pair[:-1] & pair[1:]]
+
+    return pairs | _frequent_keys(docs, text, min_count, triples)
+
+
+def _frequent_keys(docs: DataFrame, text: str, min_count: int, keys_of: Callable) -> np.ndarray:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in _chunks(batch):
-                _, _, words, stop = tidy_words(texts)
-                found, n = np.unique(np.concatenate(word_and_pair_keys(words, stop)), return_counts=True)
+                found, n = np.unique(keys_of(*tidy_words(texts)[2:]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
 
     counted = docs.select(F.col(text).alias("text")).mapInArrow(keys, "key long, n long").repartition("key")
@@ -92,11 +109,6 @@ def frequent_pairs(docs: DataFrame, text: str, min_count: int) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
-def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys % (1 << FILTER_BITS)
-    return (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool) & (keys >= 0)
-
-
 def text_windows(texts: list[str], langs: np.ndarray, bitmap: np.ndarray) -> Iterator[tuple]:
     """Different windows of some texts as columns: language code, up to five words, occurrences.
 
@@ -105,13 +117,13 @@ def text_windows(texts: list[str], langs: np.ndarray, bitmap: np.ndarray) -> Ite
     tidy, text, words, stop = tidy_words(texts)
     n = len(words)
     edge = np.concatenate([[0], np.flatnonzero(tidy == 0x20) + 1])
-    word_keys, pair_keys = word_and_pair_keys(words, stop)
-    goes_on = np.append(_marked(bitmap, pair_keys), np.zeros(LONGEST, bool))
-    reach = _marked(bitmap, word_keys)
+    reach, pair, triple = (_marked(bitmap, run_keys(words, stop, k)) for k in (1, 2, 3))
+    # Whether a window goes on from its first word, and from each later one.
+    first_step, later_step = pair, np.append(triple, np.zeros(LONGEST, bool))
     length, window, words = reach.astype(np.int64), langs[text].astype(np.uint64), np.append(words, np.zeros(LONGEST, np.uint64))
     for k in range(LONGEST):
         window = mixed(window * np.uint64(3) + np.where(reach, words[k:k + n], 0).astype(np.uint64))
-        reach = reach & goes_on[k:k + n]
+        reach = reach & (later_step[k - 1:k - 1 + n] if k else first_step)
         length += reach & (k + 1 < LONGEST)
     _, first, count = np.unique(window, return_index=True, return_counts=True)
     for i in range(0, len(first), BLOCK_WINDOWS):
@@ -123,7 +135,7 @@ def text_windows(texts: list[str], langs: np.ndarray, bitmap: np.ndarray) -> Ite
 def longest_windows(docs: DataFrame, text: str, lang: str, min_count: int) -> DataFrame:
     """``(lang, w1, ..., w5, n)``: the windows of all texts, summed up within small groups of texts."""
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, text, min_count))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, text, min_count))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -179,7 +179,11 @@ def candidates(sets: DataFrame, keys: DataFrame | None = None, block_rows: int =
 
 
 def judged(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The pairs ``(a, b, joins)`` and whether their whole texts are ``linked``."""
+    """The pairs ``(a, b, joins)`` and whether their whole texts are ``linked``.
+
+    The pairs are written down first, so that where they are few only the texts they need are shuffled.
+    """
+    pairs = stored(pairs, "candidate-pairs")
     @F.pandas_udf("boolean")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         def check(x: str, y: str) -> bool:
@@ -188,7 +192,8 @@ def judged(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFra
             return linked(int((both[1:] == both[:-1]).sum()), len(x), len(y))
         return pd.Series([check(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "joins", compare("text_a", "text_b").alias("linked")))
 
@@ -207,8 +212,11 @@ def all_links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataF
     keys_of = sets.select("id", "keys")
     shared = failed.join(keys_of.toDF("a", "keys_a"), "a").join(keys_of.toDF("b", "keys_b"), "b").select(
         F.explode(F.array_intersect("keys_a", "keys_b")).alias("key")).distinct()
+    shared = stored(shared, "shared-keys")
+    holders = sets.select("id", F.explode("keys").alias("key")).join(shared, "key", "left_semi").select("id").distinct()
     components = connected_components(links).toDF("id", "found")
-    known = sets.join(components, "id", "left").withColumn("component", F.coalesce("found", "id")).drop("found")
+    known = sets.join(stored(holders, "key-holders"), "id", "left_semi").join(components, "id", "left").withColumn(
+        "component", F.coalesce("found", "id")).drop("found")
     more = judged(candidates(known, shared), docs, doc_id, text).where("linked").select("a", "b")
     return links.union(more)
 
@@ -224,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     same_set = ["set_id", "n_shingles"]
     full = sketched.where("n_shingles > 0 AND id IS NOT NULL")
     firsts = full.groupBy(same_set).agg(F.min("id").alias("first"))
-    sets = full.join(firsts, same_set).where("id = first").drop(*same_set[:1], "first")
+    sets = stored(full.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").drop("set_id"), "sets")
     components = connected_components(all_links(sets, docs, doc_id, text)).toDF("first", "component")
     labels = firsts.join(components, "first", "left").select(*same_set, F.coalesce("component", "first").alias("component"))
     rows = sketched.select("id", *same_set).join(labels, same_set, "left")

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from changefeed.operators import lake_audit, notices, raw_repair
 from changefeed.plans.defaults import DEFAULT_AS_OF, DEFAULT_SINCE, DEFAULT_UNTIL
 from changefeed.sources.tables import read_table, table_path
-from changefeed.session import checkpoint_root
+from changefeed.schemas import LAKE_DATA_COLUMNS
+from changefeed.session import checkpoint_root, scratch_path
+from changefeed.sources.lake import MAX_ROWS_PER_FILE
+from changefeed.sources.lake_files import dealt_for_merging, small_file_groups
 from changefeed.sources.warehouse import FILE_COLUMN, LOAD_COLUMN, replace_raw_days, scan_raw
 
 
@@ -53,6 +56,31 @@ def rebuild_raw_from_lake(spark: SparkSession, tables_dir: str, since=DEFAULT_SI
     return rows
 
 
+def compact_lake_hours(spark: SparkSession, tables_dir: str, max_rows: int = MAX_ROWS_PER_FILE,
+                       out_path: str | None = None) -> DataFrame:
+    """Merge the small files of each lake folder into new ones of at most ``max_rows`` rows each.
+
+    Reports, per folder with at least two small files, how many there were, their rows and the files that now hold
+    them. The merged files go to ``out_path``, by default a new folder under the shared checkpoint folder. For a lake
+    that keeps commits, ``sources.lake_files.compact_lake`` swaps them in as well.
+    """
+    name = F.col("object_name")
+    folder = F.expr("left(object_name, length(object_name) - length(substring_index(object_name, '/', -1)))")
+    rows = read_table(spark, tables_dir, "lake_rows").withColumn("folder", folder)
+    files = rows.groupBy("folder", name).agg(F.count("*").alias("rows"))
+    groups = small_file_groups(files, ["folder"], max_rows)
+    small = rows.join(files.where(F.col("rows") < max_rows).select("object_name"), "object_name", "left_semi")
+    out_path = out_path or scratch_path(spark, "merged-lake-files")
+    schema = small.select(*LAKE_DATA_COLUMNS, "folder").schema
+    (dealt_for_merging(small, groups, ["folder"], max_rows).select(*schema.names).write
+     .option("maxRecordsPerFile", max_rows).partitionBy("folder").parquet(out_path))
+    # A name without a folder is stored, and read back, as a null.
+    merged = spark.read.schema(schema).parquet(out_path).select(
+        F.coalesce("folder", F.lit("")).alias("folder"), F.col("_metadata.file_path").alias("file")).groupBy("folder").agg(
+        F.count_distinct("file").alias("files_after"))
+    return groups.join(merged, "folder")
+
+
 def raw_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that occur more than once, with their copies."""
     return raw_repair.duplicate_rows(read_table(spark, tables_dir, "recentchanges"))

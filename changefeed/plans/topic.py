@@ -32,6 +32,11 @@ def quarantine_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFr
     return curate.rejected_messages(_topic(spark, tables_dir))
 
 
+def enrich_topic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide event table: one typed row per distinct event of the topic, with revision, size and comment."""
+    return curate.wide_events(_topic(spark, tables_dir))
+
+
 def late_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event hour, valid events and those that arrived after the hour closed."""
     curated = curate.curate_events(_topic(spark, tables_dir), keep=("broker_ts",))

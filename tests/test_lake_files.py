@@ -135,21 +135,25 @@ def test_spelling_of_wikis_that_are_not_text(spark):
     assert {r.title: r.wiki for r in curate.curate_events(messages).collect()} == values
 
 
-def test_merged_files_hold_the_rows_of_the_small_ones(spark, mid_dir, odd_dir, workdir):
-    for folder, max_rows in ((mid_dir, 40), (odd_dir, 3), (mid_dir, 10**6)):
-        rows = read_table(spark, folder, "lake_rows")
-        files = Counter(r.object_name for r in rows.select("object_name").collect())
+def test_merged_files_hold_the_rows_of_the_small_ones(spark, mid_dir, workdir):
+    # The sample files cut into pieces, and some without a folder.
+    piece = F.pmod(F.xxhash64("user_name", "event_ts"), F.lit(7))
+    name = F.when(piece == 0, F.concat(F.lit("loose-"), F.hour("event_ts"))).otherwise(F.concat("object_name", piece))
+    read_table(spark, mid_dir, "lake_rows").withColumn("object_name", name).write.parquet(f"{workdir}/lake_rows.parquet")
+    rows = read_table(spark, workdir, "lake_rows")
+    files = Counter(r.object_name for r in rows.select("object_name").collect())
+    for max_rows in (12, 40, 10**6):
         small = {}
         for name, n in files.items():
             if n < max_rows:
                 small.setdefault(name[:name.rfind("/") + 1], []).append(n)
         want = {f: (len(sizes), sum(sizes)) for f, sizes in small.items() if len(sizes) > 1}
-        out = f"{workdir}/{os.path.basename(folder)}-{max_rows}"
-        report = lake_jobs.compact_lake_hours(spark, folder, max_rows, out).collect()
-        assert {r.folder: (r.small_files, r.merged_rows) for r in report} == want
+        out = f"{workdir}/merged-{max_rows}"
+        report = lake_jobs.compact_lake_hours(spark, workdir, max_rows, out).collect()
+        assert want and {r.folder: (r.small_files, r.merged_rows) for r in report} == want
         assert all(1 <= r.files_after <= 1 + 2 * r.merged_rows / max_rows for r in report)
-        merged = spark.read.parquet(out).drop("folder")
+        merged = spark.read.parquet(out)
+        columns = [c for c in merged.columns if c != "folder"]
         names = [name for name, n in files.items() if n < max_rows and name[:name.rfind("/") + 1] in want]
-        assert _rows(merged, merged.columns) == _rows(rows.where(F.col("object_name").isin(names)), merged.columns)
-        sizes = merged.groupBy(F.col("_metadata.file_path")).count().agg(F.max("count")).first()[0]
-        assert sizes <= max_rows
+        assert _rows(merged, columns) == _rows(rows.where(F.col("object_name").isin(names)), columns)
+        assert merged.groupBy(F.col("_metadata.file_path")).count().agg(F.max("count")).first()[0] <= max_rows

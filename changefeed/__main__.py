@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from changefeed.plans import chain, dashboard, feed, lake, loads, topic
+from changefeed.plans import activity, chain, dashboard, feed, lake, loads, topic
 
-_MODULES = (feed, topic, loads, lake, dashboard, chain)
+_MODULES = (feed, topic, loads, lake, dashboard, activity, chain)
 
 
 def jobs() -> dict:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.functions.paths import is_data_object
 from changefeed.functions.timecols import parse_instant, to_utc_literal
 from changefeed.schemas import RAW_COLUMNS
 
@@ -18,6 +19,11 @@ def _raw(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("bigint").alias(c) if c == "namespace_id" else F.col(c) for c in RAW_COLUMNS])
 
 
+def _raw_with_file(df: DataFrame) -> DataFrame:
+    return df.select("object_name", *[F.col(c).cast("bigint").alias(c) if c == "namespace_id" else F.col(c)
+                                      for c in RAW_COLUMNS])
+
+
 def row_copies(raw: DataFrame) -> DataFrame:
     """Each distinct raw row with its number of occurrences (nulls equal nulls)."""
     return _raw(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -47,8 +53,15 @@ def remove_double_loads(loaded: DataFrame) -> DataFrame:
 
 
 def rebuild_from_lake(lake_rows: DataFrame, inventory: DataFrame, since, until) -> DataFrame:
-    """Raw rows rebuilt from listed lake files for ``since <= event_ts < until``, each file once."""
+    """Raw rows, with their file, rebuilt from listed lake files for ``since <= event_ts < until``, each file once."""
     lo, hi = to_utc_literal(parse_instant(since)), to_utc_literal(parse_instant(until))
     names = inventory.select(F.col("name").alias("object_name")).distinct()
     rows = lake_rows.where((F.col("event_ts") >= lo) & (F.col("event_ts") < hi))
-    return _raw(rows.join(names, "object_name", "left_semi"))
+    return _raw_with_file(rows.join(names, "object_name", "left_semi"))
+
+
+def missed_rows(lake_rows: DataFrame, inventory: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows, with their file, of listed data files that no load has brought: none of ``loaded`` names them."""
+    listed = inventory.where(is_data_object(F.col("name"))).select(F.col("name").alias("object_name")).distinct()
+    missed = listed.join(loaded.select("object_name").distinct(), "object_name", "left_anti")
+    return _raw_with_file(lake_rows.join(missed, "object_name", "left_semi"))

@@ -17,3 +17,6 @@ DEFAULT_TARGET_TABLE = "recentchanges"
 
 # Location prefix whose notices the loader accepts.
 DEFAULT_ALLOWED_PREFIX = "gs://chg-lake-prod-4417/stream/"
+
+# Locations that the dry run of folder loads accepts.
+DEFAULT_PLANNED_PREFIX = "gs://chg-lake-prod-4417/stream/dt=2026-02-"

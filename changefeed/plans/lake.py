@@ -6,6 +6,9 @@ Reads ``lake_objects``, ``lake_rows``, ``object_notices``, ``recentchanges`` and
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from changefeed.schemas import LAKE_DATA_COLUMNS
 from changefeed.session import checkpoint_root, scratch_path
 from changefeed.sources.lake import MAX_ROWS_PER_FILE
 from changefeed.sources.lake_files import dealt_for_merging, small_file_groups
-from changefeed.sources.warehouse import FILE_COLUMN, LOAD_COLUMN, replace_raw_days, scan_raw
+from changefeed.sources.warehouse import FILE_COLUMN, LOAD_COLUMN, replace_raw_days, scan_raw, write_raw_table
 
 
 def expired_lake_objects(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -47,15 +50,51 @@ def rebuild_raw_from_lake(spark: SparkSession, tables_dir: str, since=DEFAULT_SI
     """Raw rows for ``[since, until)`` rebuilt from the listed lake files, each file once.
 
     With ``raw_path`` the rebuilt rows replace that raw table's day
-    partitions inside the range (other days are untouched).
+    partitions inside the range (other days are untouched). They are stored
+    with their file, so a later double load can still be told and repaired.
     """
     rows = raw_repair.rebuild_from_lake(read_table(spark, tables_dir, "lake_rows"),
                                         read_table(spark, tables_dir, "lake_objects"), since, until)
     if raw_path is not None:
         replace_raw_days(rows, raw_path, since, until)
+    return rows.drop(FILE_COLUMN)
+
+
+def load_missed_files(spark: SparkSession, tables_dir: str, raw_path: str | None = None, audit_path: str | None = None,
+                      load_id: str | None = None) -> DataFrame:
+    """The rows of lake files that no load ever brought to the raw table, with their file.
+
+    With ``raw_path`` they are appended to that table under ``load_id``, and one audit row with their number goes to
+    ``audit_path``. Files that the table already names are not loaded again, so a second run adds nothing; a run that is
+    repeated under its own ``load_id`` replaces what it had written.
+    """
+    loaded = read_table(spark, tables_dir, "loaded_rows").select(FILE_COLUMN)
+    load_id = load_id or f"missed-{time.time_ns()}"
+    if raw_path is not None and (earlier := _loads_of(spark, raw_path)) is not None:
+        loaded = loaded.union(earlier.where(F.col(LOAD_COLUMN) != load_id).select(FILE_COLUMN))
+    rows = raw_repair.missed_rows(read_table(spark, tables_dir, "lake_rows"), read_table(spark, tables_dir, "lake_objects"),
+                                  loaded)
+    if raw_path is None:
+        return rows
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
+    write_raw_table(rows.withColumn(LOAD_COLUMN, F.lit(load_id)), raw_path, mode="overwrite",
+                    extra_partitions=(LOAD_COLUMN,), extra_columns=(FILE_COLUMN,))
+    if audit_path is not None:
+        rows.agg(F.count("*").alias("output_rows"), F.count_distinct(FILE_COLUMN).alias("files")).withColumn(
+            LOAD_COLUMN, F.lit(load_id)).coalesce(1).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN).parquet(audit_path)
     return rows
 
 
+def _loads_of(spark: SparkSession, raw_path: str) -> DataFrame | None:
+    """Which load brought which file to a raw table; None before its first load."""
+    try:
+        return spark.read.schema(f"{FILE_COLUMN} string, {LOAD_COLUMN} string").parquet(raw_path)
+    except AnalysisException:
+        return None
+
+
 def compact_lake_hours(spark: SparkSession, tables_dir: str, max_rows: int = MAX_ROWS_PER_FILE,
                        out_path: str | None = None) -> DataFrame:
     """Merge the small files of each lake folder into new ones of at most ``max_rows`` rows each.
@@ -110,6 +149,14 @@ def repair_double_loads(spark: SparkSession, raw_path: str, since, until) -> Dat
 _DATA_RULE = """NOT (suffix(name, '/') OR suffix(name, '_SUCCESS') OR suffix(name, '_metadata')
              OR suffix(name, '_common_metadata'))"""
 
+LOAD_MISSED_FILES_SQL = f"""
+SELECT object_name, event_ts AT TIME ZONE 'UTC' AS event_ts, wiki, type, user_name, bot, title,
+       CAST(namespace_id AS BIGINT) AS namespace_id
+FROM lake_rows
+WHERE object_name IN (SELECT name FROM lake_objects WHERE {_DATA_RULE})
+  AND object_name NOT IN (SELECT object_name FROM loaded_rows)
+"""
+
 EXPIRED_LAKE_OBJECTS_SQL = """
 SELECT bucket, name, generation, size, created_at AT TIME ZONE 'UTC' AS created_at FROM lake_objects
 WHERE created_at AT TIME ZONE 'UTC' <= TIMESTAMP '2026-02-18 12:00:00' - INTERVAL 1 DAY

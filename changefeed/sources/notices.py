@@ -7,7 +7,7 @@ turned into the same list of key/value pairs, so one parser serves both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -22,6 +22,12 @@ NOTICE_INPUT = StructType([
 ])
 
 
+def arrival_order(arrived: Column, partition: Column, offset: Column) -> Column:
+    """A number that orders notices of all partitions by arrival, to the millisecond, and then by offset."""
+    return F.shiftleft(F.unix_millis(arrived), 22) + F.shiftleft(F.pmod(offset, F.lit(1 << 14)), 8) + F.pmod(
+        partition, F.lit(1 << 8))
+
+
 def read_notice_stream(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
                        options: dict | None = None) -> DataFrame:
     """Notices as a stream of (arrival_seq, message_id, publish_time, attributes)."""
@@ -34,8 +40,7 @@ def read_notice_stream(spark: SparkSession, fmt: str = "parquet", path: str | No
         headers = F.transform(F.col("headers"), lambda h: F.struct(
             h["key"].alias("key"), h["value"].cast("string").alias("value")))
         return raw.select(
-            # Offsets order the notices within one topic partition.
-            (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("arrival_seq"),
+            arrival_order(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("arrival_seq"),
             F.col("key").cast("string").alias("message_id"),
             F.col("timestamp").alias("publish_time"),
             headers.alias("attributes"),

@@ -33,6 +33,8 @@ CASES = [
     ("raw_duplicate_rows", lake.raw_duplicate_rows, lake.RAW_DUPLICATE_ROWS_SQL),
     ("remove_double_loads", lake.remove_double_loads, lake.REMOVE_DOUBLE_LOADS_SQL),
     ("rejected_object_notices", loads.rejected_object_notices, loads.REJECTED_OBJECT_NOTICES_SQL),
+    ("plan_folder_loads", loads.plan_folder_loads, loads.PLAN_FOLDER_LOADS_SQL),
+    ("load_missed_files", lake.load_missed_files, lake.LOAD_MISSED_FILES_SQL),
     ("message_replays", topic.message_replays, topic.MESSAGE_REPLAYS_SQL),
 ]
 
@@ -56,13 +58,13 @@ def _attrs(**kv):
 
 def test_notice_parsing_rules(spark):
     rows = [
-        _attrs(bucketId="b", objectId="stream/dt=2026-02-24/hour=21/part-0001", objectGeneration="7",
+        _attrs(bucketId="b", objectId="events/dt=2026-03-09/hour=06/part-77", objectGeneration="7",
                eventTime="t", eventType="OBJECT_FINALIZE"),
-        _attrs(bucketId="b", objectId="file.parquet"),
-        _attrs(bucketId="b", objectId=".inprogress/stream/x"),
-        _attrs(bucketId="b", objectId=".pending/stream/x"),
-        _attrs(bucketId="b", objectId="something/.inprogress/x"),
-        _attrs(bucketId="b", objectId="something/.pending/x"),
+        _attrs(bucketId="b", objectId="loose.orc"),
+        _attrs(bucketId="b", objectId=".inprogress/events/a"),
+        _attrs(bucketId="b", objectId=".pending/events/a"),
+        _attrs(bucketId="b", objectId="deep/er/.inprogress/a"),
+        _attrs(bucketId="b", objectId="deep/er/.pending/a"),
         _attrs(objectId="no-bucket"),
         _attrs(bucketId="no-object"),
         None,
@@ -70,11 +72,11 @@ def test_notice_parsing_rules(spark):
     df = _notices(spark, rows)
     got = {r.arrival_seq: r for r in notices.parse_notices(df).collect()}
     assert sorted(got) == [0, 1, 4, 5]
-    assert got[0].prefix == "stream/dt=2026-02-24/hour=21/"
-    assert got[0].file_path == "gs://b/stream/dt=2026-02-24/hour=21/part-0001"
+    assert got[0].prefix == "events/dt=2026-03-09/hour=06/"
+    assert got[0].file_path == "gs://b/events/dt=2026-03-09/hour=06/part-77"
     assert (got[0].generation, got[0].event_time, got[0].event_type) == ("7", "t", "OBJECT_FINALIZE")
     assert (got[1].generation, got[1].event_time, got[1].event_type) == ("", None, None)
-    assert got[1].prefix == "file.parquet/"
+    assert got[1].prefix == "loose.orc/"
     rejected = {r.arrival_seq: r.reason for r in notices.rejected_notices(df).collect()}
     assert rejected == {6: "missing_bucket", 7: "missing_object", 8: "no_attributes"}
 
@@ -134,10 +136,10 @@ def test_folder_stats_rules(spark):
 
 
 def test_routing(spark):
-    df = spark.createDataFrame([("stream/dt=2026-02-24/hour=21/",), ("stream/dt=2020-01-15/",), ("data/hour=3/",),
-                                ("other/path/",), ("x/hour=05/",), ("x/hour=123/",)], "prefix string")
+    df = spark.createDataFrame([("events/dt=2026-03-09/hour=06/",), ("events/dt=2031-12-31/",), ("raw/hour=9/",),
+                                ("notes/",), ("y/hour=07/",), ("y/hour=194/",)], "prefix string")
     got = [(r.dt, r.hour) for r in loading.route_partitions(df, "t").collect()]
-    assert got == [("2026-02-24", 21), ("2020-01-15", None), (None, 3), (None, None), (None, 5), (None, 12)]
+    assert got == [("2026-03-09", 6), ("2031-12-31", None), (None, 9), (None, None), (None, 7), (None, 19)]
 
 
 def test_loadable_filter(spark):

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from changefeed.operators import raw_repair
 from changefeed.plans import topic
@@ -52,3 +53,47 @@ def test_late_arrivals_match_rules(spark, request, which):
     for hour, (events, late, delay) in stats.items():
         assert got[hour][:2] == [events, late]
         assert got[hour][2] == pytest.approx(delay, abs=1e-6)
+
+
+def test_a_rebuilt_day_loaded_again_can_be_repaired(spark, mid_dir, workdir):
+    from changefeed.plans import lake
+    from changefeed.sources.warehouse import scan_raw, write_raw_table
+
+    raw, days = f"{workdir}/raw", ("2026-01-05", "2026-02-20")
+    loaded = lake.read_table(spark, mid_dir, "loaded_rows").withColumn("load_id", F.lit("L1"))
+    write = {"extra_partitions": ("load_id",), "extra_columns": ("object_name",)}
+    write_raw_table(loaded, raw, **write)
+    rebuilt = Counter(map(tuple, lake.rebuild_raw_from_lake(spark, mid_dir, *days, raw_path=raw).collect()))
+    again = lake.read_table(spark, mid_dir, "lake_rows").where(F.col("event_ts").between(*days)).withColumn("load_id", F.lit("L2"))
+    write_raw_table(again, raw, **write)
+    lake.repair_double_loads(spark, raw, *days)
+    stored = {r.event_date for r in again.select(F.to_date("event_ts").alias("event_date")).distinct().collect()}
+    got = scan_raw(spark, raw, *days).where(F.to_date("event_ts").isin(stored))
+    assert rebuilt and Counter(map(tuple, got.collect())) == rebuilt
+
+
+def test_missed_files_are_loaded_once(spark, mid_dir, workdir):
+    from changefeed.plans import lake
+    from changefeed.sources.warehouse import scan_raw
+
+    raw, audit = f"{workdir}/raw", f"{workdir}/audit"
+    want = lake.load_missed_files(spark, mid_dir).count()
+    for load_id in ("a", "a", "b"):  # the first run is repeated, the last finds nothing left
+        lake.load_missed_files(spark, mid_dir, raw, audit, load_id)
+        assert scan_raw(spark, raw, since="1900-01-01").count() == want > 0
+    assert {(r.load_id, r.output_rows) for r in spark.read.parquet(audit).collect()} == {("a", want), ("b", 0)}
+
+
+def test_locations_and_arrival_order_of_notices(spark):
+    from changefeed.operators.notices import filter_allowed_prefix
+    from changefeed.sources.notices import arrival_order
+
+    rows = [("gs://b/x/*", "gs://c/"), ("", "gs://b/y"), (None, "gs://b/z"), (None, None), ("gs://c/", "gs://b/")]
+    places = spark.createDataFrame(rows, "folder_uri string, file_path string")
+    assert {tuple(r) for r in filter_allowed_prefix(places, "gs://b/").collect()} == set(rows[:3])
+    # Made-up records of two partitions, in order of arrival.
+    records = [("2026-02-01 00:00:00.001", 5, 900), ("2026-02-01 00:00:00.002", 0, 7), ("2026-02-01 00:00:00.002", 0, 8),
+               ("2026-02-01 00:00:01", 5, 901)]
+    df = spark.createDataFrame(records, "at string, partition int, offset long")
+    seq = [r[0] for r in df.select(arrival_order(F.col("at").cast("timestamp"), F.col("partition"), F.col("offset"))).collect()]
+    assert seq == sorted(set(seq)) and len(seq) == 4

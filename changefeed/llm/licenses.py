@@ -21,14 +21,14 @@ from changefeed.sources.tables import read_table
 # A copyright mark with a year, a placeholder or a second mark, or with a name at the start of a paragraph, up to the words that open a license or a blank line.
 # It does not depend on where lines wrap.
 NOTICE = re.compile(
-    r"(?:(?:\A|\n[ \t\r]*\n)\W*copyright\s+(?!licen|holder|owner|notice|law|interest|act\b|and\b|or\b|in\b|is\b)(?=\w)"
+    r"(?:(?:\A|(?<=\w)(?=\W*?\n[ \t\r]*\n))\W*copyright\s+(?!licen|holder|owner|notice|law|interest|act\b|and\b|or\b|in\b|is\b)(?=\w)"
     r"|(?:\bcopyright\b|\bcopr\.|\(c\)|©)[\s:,]*(?:(?:\(c\)|©|\bcopyright\b)[\s:,]*|(?=[^\w\s]?\d{4}\b|[<\[{])))"
     r"(?:(?!\n[ \t\r]*\n|\b(?:permission|redistribution|everyone|licensed|this|you may)\s"
     r"|\bthe\s+(?:licen[cs]e|software|program|above|following)\b).)*", re.IGNORECASE | re.DOTALL)
 RESERVED = re.compile(r"\ball\s+rights\s+reserved\b", re.IGNORECASE)
 # Lines left out of the texts behind LINE_DIGESTS.
-COPYRIGHT_LINE = re.compile(r"^\W*(?:copyright\b|copr\.|\(c\)|©)(?:\W|\d|.*\b\d{4}\b|.*all rights reserved).*$"
-                            r"|^\W*all rights reserved\W*$", re.IGNORECASE | re.MULTILINE)
+COPYRIGHT_LINE = re.compile(r"^[^\w\n]*(?:copyright\b|copr\.|\(c\)|©)(?:\W|\d|.*\b\d{4}\b|.*all rights reserved).*$"
+                            r"|^[^\w\n]*all rights reserved[^\w\n]*$", re.IGNORECASE | re.MULTILINE)
 WORD = re.compile(r"\w+")
 
 # Spellings that license texts use for one another.

@@ -8,6 +8,7 @@ that hold the body of the page are kept whole, short lines included.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -74,6 +75,10 @@ def is_side_matter(tag: str, attrs: list[tuple[str, str | None]], labels: tuple[
     return False
 
 
+def is_section(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    return tag == "section" or tag == "div" and "section" in (dict(attrs).get("class") or "").lower().split()
+
+
 class LineReader(HTMLParser):
     """Turns a page into lines, one per block of text; None marks where the page's body element begins or ends."""
 
@@ -81,6 +86,7 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line | None] = []
         self.open: list[tuple[str, bool]] = []
+        self.n_open: Counter[str] = Counter()
         # Per open section that only its id or class marks: its depth, first line, and the counts where it began.
         self.doubtful: list[tuple[int, int, int, int, int]] = []
         self.chars = self.linked = self.forms = 0
@@ -101,6 +107,7 @@ class LineReader(HTMLParser):
             if self.doubtful and self.doubtful[-1][0] == len(self.open):
                 self.judge_section()
             name, dropped = self.open.pop()
+            self.n_open[name] -= 1
             self.dropped -= dropped
             self.links -= name == "a"
             if name in BODIES and not dropped:
@@ -127,10 +134,13 @@ class LineReader(HTMLParser):
             return
         self.forms += tag == "form"
         dropped = is_side_matter(tag, attrs)
-        doubtful = dropped and self.bodies and not self.dropped and tag in HEADED and not is_side_matter(tag, attrs, ("role",))
+        headed = tag in HEADED or is_section(tag, attrs)
+        labels = ("role",) if tag in HEADED else ("role", "class")
+        doubtful = dropped and self.bodies and not self.dropped and headed and not is_side_matter(tag, attrs, labels)
         dropped = dropped and not doubtful
         self.open.append((tag, dropped))
-        if doubtful and tag == "section":
+        self.n_open[tag] += 1
+        if doubtful and is_section(tag, attrs):
             self.doubtful.append((len(self.open), len(self.lines), self.chars, self.linked, self.forms))
         self.dropped += dropped
         self.links += tag == "a"
@@ -143,7 +153,7 @@ class LineReader(HTMLParser):
             self.end_line()
         elif tag in SPACED:
             self.parts.append(" ")
-        if any(name == tag for name, _ in self.open):
+        if self.n_open[tag]:
             self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
@@ -185,15 +195,20 @@ def surges(lines: list[Line | None], window: int = WINDOW_LINES) -> list[tuple[l
 def main_text(html: str | None) -> str:
     """The page's article, a blank line between blocks; empty for null, empty or text-free pages.
 
-    Where the page has an ``article`` or ``main`` element with text, runs outside it are left out. Of the rest, runs
-    that surge to ``MIN_SURGE`` characters are kept, or the largest if none does.
+    Runs that surge to ``MIN_SURGE`` characters are kept, or the largest if none does, and with them the shorter runs
+    beside them that are no lists of links. Where ``article`` or ``main`` elements hold text, their runs stay and others
+    go, unless theirs do not surge and text outside surges at least twice as high: a teaser does not displace a story.
     """
     runs = surges(read_lines(html)) if html else []
-    if any(run[0].in_body for run, _ in runs):
+    highest = {inside: max((peak for run, peak in runs if run[0].in_body == inside), default=0) for inside in (True, False)}
+    if highest[True] and (highest[True] >= MIN_SURGE or highest[False] < 2 * MIN_SURGE):
         kept = [run for run, _ in runs if run[0].in_body]
     else:
-        kept = [run for run, peak in runs if peak >= MIN_SURGE]
-        kept = kept or [run for run, _ in sorted(runs, key=lambda r: -r[1])[:1]]
+        least = min(MIN_SURGE, max((peak for _, peak in runs), default=0))
+        surging = [peak >= least for _, peak in runs]
+        plain = [all(line.weight == len(line.text) for line in run) and not run[0].in_body for run, _ in runs]
+        kept = [run for i, (run, _) in enumerate(runs)
+                if surging[i] or plain[i] and (surging[i - 1:i] + surging[i + 1:i + 2]).count(True)]
     return "\n\n".join(line.text for run in kept for line in run)
 
 

@@ -71,19 +71,16 @@ class VantageTree:
         return Node(point, radius, self._build(rows[near], random), self._build(rows[~near], random))
 
     def search(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
-        """Rows of ``self.vectors`` nearest to each query, at most ``k`` and -1 beyond; all queries go down together."""
+        """Distance from each query to its ``k``-th nearest row found, infinite if there are fewer; all go down together."""
         units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         worst = np.full((len(queries), k), np.inf)
-        found = np.full((len(queries), k), -1)
 
         def visit(node: Node | Leaf, who: np.ndarray) -> None:
             if not len(who):
                 return
             if isinstance(node, Leaf):
                 away = np.hstack([worst[who], distances(units[who], self.units[node.rows])])
-                rows = np.hstack([found[who], np.broadcast_to(node.rows, (len(who), len(node.rows)))])
-                best = np.argpartition(away, k - 1, axis=1)[:, :k]
-                worst[who], found[who] = np.take_along_axis(away, best, 1), np.take_along_axis(rows, best, 1)
+                worst[who] = np.partition(away, k - 1, axis=1)[:, :k]
                 return
             gap = distances(units[who], node.point[None])[:, 0] - node.radius
             within = gap <= 0
@@ -94,7 +91,22 @@ class VantageTree:
             visit(node.inside, who[~within & open_])
 
         visit(self.root, np.arange(len(queries)))
-        return found
+        return worst.max(axis=1)
+
+    def within(self, query: np.ndarray, radius: float, factor: float) -> np.ndarray:
+        """Rows of ``self.vectors`` no farther from the query than ``radius``: every tied one, not any of them."""
+        unit, found, nodes = (query / np.linalg.norm(query))[None], [], [self.root]
+        while nodes:
+            node = nodes.pop()
+            if isinstance(node, Leaf):
+                found.append(node.rows[distances(unit, self.units[node.rows])[0] <= radius + SLACK])
+                continue
+            gap = distances(unit, node.point[None])[0, 0] - node.radius
+            if gap <= 0 or gap * factor <= radius + SLACK:
+                nodes.append(node.inside)
+            if gap > 0 or -gap * factor <= radius + SLACK:
+                nodes.append(node.outside)
+        return np.concatenate(found)
 
 
 def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -135,7 +147,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest rows of the index other than its own id.
 
     Queries meet the shards in blocks of about ``block_rows``. Scores are cosines of the original vectors; ties go to
-    the smaller id, also among any number of equal vectors. Queries without a usable vector give no rows, and vectors
+    the smaller id, also among any number of equal vectors. Of rows that repeat an id, the nearest counts. Queries without a usable vector give no rows, and vectors
     are compared only with those of the same length.
     """
     ship_package(queries.sparkSession)
@@ -146,9 +158,9 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec
                 tree = pickle.loads(batch["tree"][i].as_py())
                 ids, data = (batch[c][i].values.to_numpy() for c in ("ids", "data"))
                 data = data.reshape(-1, dim)
-                found = tree.search(data, k + 1, factor)
-                out = [(own, other, score) for own, query, rows in zip(ids, data, found, strict=True)
-                       for other, score in matches(tree, own, query, rows[rows >= 0])]
+                reach = tree.search(data, k + 1, factor)
+                out = [(own, other, score) for own, query, radius in zip(ids, data, reach, strict=True)
+                       for other, score in matches(tree, own, query, tree.within(query, radius, factor))]
                 columns = list(zip(*out, strict=True)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
@@ -157,6 +169,9 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec
         vectors = tree.vectors[rows]
         norms = np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum())
         scores = (vectors * query).sum(axis=1) / norms
+        # Of tied rows, those with the smallest ids: each holds one at least.
+        best = np.lexsort([[tree.ids[row][0] for row in rows], -scores])[:k + 1]
+        rows, scores = rows[best], scores[best]
         pairs = [(other, float(s)) for s, row in zip(scores, rows, strict=True)
                  for other in tree.ids[row][:k + 1] if other != own]
         return sorted(pairs, key=lambda p: (-p[1], p[0]))[:k]
@@ -165,7 +180,8 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec
     counts = blocks.groupBy("dim").agg(F.collect_list("block").alias("blocks"))
     pairs = index.join(counts, "dim").withColumn("block", F.explode("blocks")).drop("blocks")
     pairs = pairs.repartition("dim", "shard", "block").join(blocks, ["dim", "block"]).select("dim", "tree", "ids", "data")
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(
+        F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -29,6 +29,7 @@ MIN_ASSIGNED, MIN_ACCESS, MIN_DECODED = 6, 20, 16
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 BASE64 = re.compile(r"[A-Za-z0-9+/](?:[A-Za-z0-9+/]|\r?\n[ \t]*(?=[A-Za-z0-9+/])){30,}={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+={0,2}")
+ESCAPED_BREAK = re.compile(r"(?:\\r)?\\n")
 LONG_HEX = re.compile(r"[0-9A-Fa-f]{32,}")
 SSH_KINDS = (b"ssh-", b"ecdsa-", b"sk-", b"openssh-key-v1")
 SSH_FILE = b"openssh-key-v1\x00"
@@ -168,8 +169,10 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
-    """``(start, end, kind)`` of encoded keys and signed tokens that parse as such."""
+    """``(start, end, kind)`` of encoded keys and signed tokens that parse as such, also inside quoted strings."""
     found = [(*m.span(), "signed_token") for m in TOKEN.finditer(text) if is_signed_token(m[0])]
+    # Line breaks as JSON strings write them become real ones of the same length.
+    text = ESCAPED_BREAK.sub(lambda m: "\r\n" + " " * (len(m[0]) - 2), text)
     for m in BASE64.finditer(text):
         found += encoded_keys(text, *m.span())
     for m in LONG_HEX.finditer(text):

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.llm.frames import stored
 from changefeed.session import ship_package
 from changefeed.sources.tables import read_table
 
@@ -145,11 +145,13 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"], "weight": batch["weight"],
                                               "hits": pa.array(hits, pa.binary())})
 
-    found = spread.mapInArrow(find_hits, "toxic int, weight double, hits binary").toArrow()
-    toxic, weight, lengths = found["toxic"].to_numpy(), found["weight"].to_numpy(), pc.binary_length(found["hits"]).to_numpy() // 4
-    hits = np.frombuffer(b"".join(h.as_py() for h in found["hits"]), np.int32)
-    del found
-    weights, bias = _fit(hits, lengths, toxic, weight / weight.sum(), ratios)
+    # The hits of all texts are held once, and come in task by task.
+    hits, rows = bytearray(), []
+    for row in stored(spread.mapInArrow(find_hits, "toxic int, weight double, hits binary"), "ngram-hits").toLocalIterator():
+        rows.append((row["toxic"], row["weight"], len(row["hits"]) // 4))
+        hits += row["hits"]
+    toxic, weight, lengths = (np.array(column) for column in zip(*rows, strict=True))
+    weights, bias = _fit(np.frombuffer(hits, np.int32), lengths, toxic, weight / weight.sum(), ratios)
     return ToxicityModel(buckets, weights, bias)
 
 

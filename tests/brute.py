@@ -45,7 +45,8 @@ def seconds_of(t):
 
 
 def text_or_json(v):
-    return v if isinstance(v, str) else json.dumps(v)
+    """Text as it is, True or False, or any other value as JSON."""
+    return str(v) if isinstance(v, (str, bool)) else json.dumps(v)
 
 
 def curate_message(value):

@@ -10,12 +10,14 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC event time, exact timestamps in Parquet,
-# and the last value winning for a repeated JSON key. (Writers state their
-# partition overwrite mode themselves rather than changing the session's.)
+# the last value winning for a repeated JSON key, and small batches for Python
+# workers, which hold whole texts. (Writers state their partition overwrite
+# mode themselves rather than changing the session's.)
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
 }
 
 CLUSTER_CONF = {

@@ -1,4 +1,4 @@
-"""What users do over time: active editors over moving windows, and sessions of activity."""
+"""What users do over time: active editors over moving windows, sessions of activity, and who comes back."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ ACTIVE_WINDOWS = (1, 7, 30)
 SESSION_GAP_SECONDS = 3600
 
 
+def _people_edits(raw: DataFrame) -> DataFrame:
+    return raw.where((F.col("type") == EDIT) & (F.col("bot") == F.lit(False)) & F.col("user_name").isNotNull()).select(
+        "user_name", F.to_date("event_ts").alias("edited"))
+
+
 def active_editors(raw: DataFrame, last_day: _dt.date, days: int = 30,
                    windows: tuple[int, ...] = ACTIVE_WINDOWS) -> DataFrame:
     """Per day, how many people edited in the 1, 7 and 30 days up to it: day, active_1d, active_7d, active_30d.
@@ -23,9 +28,8 @@ def active_editors(raw: DataFrame, last_day: _dt.date, days: int = 30,
     """
     longest = max(windows)
     first_day = last_day - _dt.timedelta(days=days - 1)
-    edit_days = raw.where((F.col("type") == EDIT) & (F.col("bot") == F.lit(False)) & F.col("user_name").isNotNull()).select(
-        "user_name", F.to_date("event_ts").alias("edited")).where(F.col("edited").between(
-            F.lit(first_day - _dt.timedelta(days=longest - 1)), F.lit(last_day))).distinct()
+    edit_days = _people_edits(raw).where(F.col("edited").between(
+        F.lit(first_day - _dt.timedelta(days=longest - 1)), F.lit(last_day))).distinct()
     following = F.lead("edited").over(Window.partitionBy("user_name").orderBy("edited"))
     lasting = F.least(F.coalesce(F.date_diff(following, F.col("edited")), F.lit(longest)), F.lit(longest))
     spans = edit_days.select("edited", lasting.alias("lasting")).groupBy("edited", "lasting").agg(F.count("*").alias("users"))
@@ -66,3 +70,24 @@ def activity_sessions(stg: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     return events.join(placed, [*day, "event_ts"]).groupBy("user_name", "session_start").agg(
         F.max("event_ts").alias("session_end"), F.sum("events").alias("events"), F.sum("edits").alias("edits"),
         F.count_distinct("title").alias("pages"))
+
+
+def editor_retention(raw: DataFrame, since: _dt.date, weeks: int) -> DataFrame:
+    """Of the people whose first edit lies in a week, how many edited again in each later one.
+
+    Columns: cohort_start, weeks_later, joined, returned, retention. Weeks are counted from ``since``; edits outside the
+    ``weeks`` are ignored. A user is reduced to the set of their weeks before anything is shuffled.
+    """
+    week = F.floor(F.date_diff("edited", F.lit(since)) / 7).cast("int")
+    active = _people_edits(raw).select("user_name", week.alias("week")).where(F.col("week").between(0, weeks - 1)).groupBy(
+        "user_name").agg(F.collect_set("week").alias("active"))
+    pairs = active.select(F.array_min("active").alias("first"), F.explode("active").alias("week")).groupBy("first", "week").agg(
+        F.count("*").alias("people"))
+    cohorts = pairs.groupBy("first").agg(
+        F.max(F.when(F.col("week") == F.col("first"), F.col("people"))).alias("joined"),
+        F.map_from_entries(F.collect_list(F.struct("week", "people"))).alias("by_week"))
+    later = F.explode(F.sequence(F.lit(0), weeks - 1 - F.col("first"))).alias("weeks_later")
+    returned = F.coalesce(F.try_element_at("by_week", F.col("first") + F.col("weeks_later")), F.lit(0))
+    return cohorts.select("*", later).select(
+        F.date_add(F.lit(since), F.col("first") * 7).alias("cohort_start"), "weeks_later", "joined",
+        returned.alias("returned"), (returned / F.col("joined")).alias("retention"))

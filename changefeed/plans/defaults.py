@@ -20,3 +20,6 @@ DEFAULT_ALLOWED_PREFIX = "gs://chg-lake-prod-4417/stream/"
 
 # Locations that the dry run of folder loads accepts.
 DEFAULT_PLANNED_PREFIX = "gs://chg-lake-prod-4417/stream/dt=2026-02-"
+
+# First day of the first week whose new editors are followed.
+DEFAULT_FIRST_WEEK = "2026-01-05"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefeed.operators import curate
+from changefeed.operators import curate, topic_audit
 from changefeed.plans.defaults import DEFAULT_SINCE, DEFAULT_UNTIL
 from changefeed.functions.timecols import whole_hours
 from changefeed.sources.lake import replace_lake_hours
@@ -48,6 +48,16 @@ def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate.message_replays(read_table(spark, tables_dir, TOPIC_TABLE))
 
 
+def find_capture_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of source events that never reached the topic, with the arrivals around them, so they can be fetched again."""
+    return topic_audit.capture_gaps(_topic(spark, tables_dir))
+
+
+def track_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that events carry, with its types and first and last sight, to notice when the source changes."""
+    return topic_audit.event_schema(_topic(spark, tables_dir))
+
+
 def announce_lake_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One marker record per lake hour partition that received curated rows."""
     return curate.partition_markers(curate.curate_events(_topic(spark, tables_dir)))

@@ -10,19 +10,63 @@ from tests.brute import curate_message, load_json
 from tests.helpers import assert_same_rows
 from pyspark.sql import functions as F
 
-from changefeed.operators import people
+from changefeed.operators import bots, people, wiki_hours
 from changefeed.plans import activity, topic
 from changefeed.sources.tables import read_table
 from changefeed.sources.topic import read_topic_stream
 from changefeed.streaming.trending import start_trending_pages, trending_pages
 
 
-@pytest.mark.parametrize("job", ["active_editors_by_day", "user_activity_sessions"])
+@pytest.mark.parametrize("job", ["active_editors_by_day", "user_activity_sessions", "new_editor_retention",
+                                 "unusual_wiki_hours"])
 def test_jobs_match_their_sql(spark, mid_dir, odd_dir, job):
     for folder in (mid_dir, odd_dir):
         assert_same_rows(getattr(activity, job)(spark, folder), folder, getattr(activity, f"{job.upper()}_SQL"))
 
 
+def test_hours_are_judged_without_rounding(spark):
+    end = dt.datetime(2026, 2, 18, 12)
+    hour = end - dt.timedelta(hours=5)
+    past = [hour - dt.timedelta(days=d) for d in range(1, 29)]
+    # Five rows in each past hour count as a deviation of 1: 8 rows are 3 deviations above, 9 are more.
+    rows = [(wiki, at) for wiki in ("at-limit", "above", "silent") for at in past for _ in range(5)]
+    rows += [("at-limit", hour)] * 8 + [("above", hour)] * 9 + [("new", hour)] * 4 + [("rare", hour)] * 3 + [(None, hour)] * 50
+    found = wiki_hours.unusual_hours(spark.createDataFrame(rows, "wiki string, event_ts timestamp"), end).collect()
+    assert {tuple(r) for r in found if r.event_hour == hour} == {
+        ("above", hour, 9, 5.0, "surge"), ("silent", hour, 0, 5.0, "drop"), ("new", hour, 4, 0.0, "surge")}
+
+
+def test_bot_scores_tell_marked_bots_from_people(spark, mid_dir, workdir):
+    users = activity.find_unmarked_bots(spark, mid_dir, features_path=f"{workdir}/features").collect()
+    assert len(users) == spark.read.parquet(f"{workdir}/features").count()
+    marked = [u.bot_score for u in users if u.marked]
+    persons = [u.bot_score for u in users if u.marked is False]
+    wins = sum((b > p) + (b == p) / 2 for b in marked for p in persons)
+    assert wins >= 0.9 * len(marked) * len(persons)
+    assert all(0 <= u.bot_score <= 1 for u in users)
+
+
+def test_own_mark_and_name_leave_a_score_alone(spark, mid_dir):
+    stg = activity.staged(spark, mid_dir)
+    features = bots.user_features(stg)
+    names = [r.user_name for r in features.orderBy(F.desc("events")).limit(2).collect()]
+    before = {r.user_name: r.bot_score for r in bots.bot_scores(features).where(F.col("user_name").isin(names)).collect()}
+    for name in names:
+        own = F.col("user_name") == name
+        for flag in (True, False, None):
+            changed = stg.withColumn("is_bot", F.when(own, F.lit(flag).cast("boolean")).otherwise(F.col("is_bot"))).withColumn(
+                "user_name", F.when(own, "renamed user").otherwise(F.col("user_name")))
+            scores = bots.bot_scores(bots.user_features(changed)).where("user_name = 'renamed user'").collect()
+            assert [r.bot_score for r in scores] == [before[name]]
+
+
+def test_bot_scores_without_marks_or_rows(spark, small_dir):
+    stg = activity.staged(spark, small_dir)
+    unmarked = bots.bot_scores(bots.user_features(stg.withColumn("is_bot", F.lit(None).cast("boolean")))).collect()
+    assert unmarked and all(r.marked is None and 0 <= r.bot_score <= 1 for r in unmarked)
+    assert bots.bot_scores(bots.user_features(stg.limit(0))).count() == 0
+
+
 def test_active_editors_without_edits(spark, small_dir):
     rows = activity.active_editors_by_day(spark, small_dir, as_of="2031-05-05 01:00:00").collect()
     assert len(rows) == 30 and {tuple(r)[1:] for r in rows} == {(0, 0, 0)}

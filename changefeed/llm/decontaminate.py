@@ -17,7 +17,9 @@ WINDOW_WORDS = 13
 MAX_BROADCAST_BYTES = 128 << 20
 
 # A word is a run of digits, ASCII letters and non-ASCII characters; everything else separates words.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The separators are spelled out one by one: Java looks single characters up in a table, which is many times faster
+# than testing each character against ranges.
+SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -101,7 +103,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     tokens = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                          words_of(F.col(text)).alias("words"))
     keyed = tokens.select("*", window_keys(F.col("words"), lengths).alias("keys"))
-    looked_up = keyed.select("doc_id", "text_hash", "words", F.posexplode("keys").alias("at", "key"))
+    # The outer form keeps Spark from adding a filter on the keys, which would compute words and keys a second time.
+    looked_up = keyed.select("doc_id", "text_hash", "words", F.posexplode_outer("keys").alias("at", "key"))
     start = F.col("at") % F.size("words")
     hits = (looked_up.join(windows, "key")
             .where(F.slice("words", start + 1, F.col("length")) == F.col("window"))

@@ -6,12 +6,15 @@ import base64
 import json
 import random
 import re
+import string
 import textwrap
+import time
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from changefeed.llm import (components, decontaminate, licenses, main_text, mixing, near_duplicates, nearest, repeats,
@@ -104,6 +107,32 @@ def test_decontamination_marks_and_removes(spark):
     assert decontaminate.find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_words_are_runs_of_letters_digits_and_other_scripts(spark):
+    texts = spark.createDataFrame([("".join(map(chr, range(256))) * 2,), ("a^b-c]d\\e&&f[g",), (" ",)], "text string")
+    found = [(r.words, r.n) for r in texts.select(decontaminate.words_of(F.col("text")).alias("words"),
+                                                  decontaminate.word_count(F.col("text")).alias("n")).collect()]
+    high = "".join(map(chr, range(128, 256)))
+    assert found == [(["0123456789", *[string.ascii_lowercase] * 2, high] * 2, 8), (list("abcdefg"), 7), ([], 0)]
+
+
+def test_decontamination_cuts_each_text_into_words_once_and_quickly(spark):
+    body = F.repeat(F.lit("some plain words, "), 1000).alias("body")
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), body).localCheckpoint()
+    items = spark.createDataFrame([(1, "a short item")], "item_id long, text string")
+    plan = decontaminate.find_contamination(docs, items, text="body")._jdf.queryExecution()
+    filters = [line for line in plan.optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not [line for line in filters if "translate(body" in line]
+
+    def seconds(count):
+        times = []
+        for _ in range(4):
+            start = time.perf_counter()
+            docs.agg(F.sum(count)).collect()
+            times.append(time.perf_counter() - start)
+        return min(times)
+    assert seconds(decontaminate.word_count(F.col("body"))) < 4 * seconds(F.regexp_count("body", F.lit("[^ ,]+")))
+
+
 def test_piece_counts_are_those_of_greedy_cutting():
     r = random.Random(1)
     piece = lambda: bytes(r.choice(b"abc") for _ in range(r.randint(1, 4)))
